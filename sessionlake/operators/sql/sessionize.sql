@@ -1,0 +1,20 @@
+-- Events with a time plus session_id: whole-second gaps, 300 s starts a session,
+-- ties share a session, null users form one timeline, md5('<user>_<ordinal>').
+WITH t AS (
+  SELECT * FROM shop_events WHERE event_time IS NOT NULL
+), p AS (
+  SELECT DISTINCT user_id, event_time FROM t
+), g AS (
+  SELECT user_id, event_time,
+         CAST(epoch(date_trunc('second', event_time)) AS BIGINT)
+           - CAST(epoch(date_trunc('second', lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time))) AS BIGINT)
+           AS gap_seconds
+  FROM p
+), o AS (
+  SELECT user_id, event_time,
+         CAST(sum(CASE WHEN gap_seconds IS NULL OR gap_seconds >= 300 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session_ordinal
+  FROM g
+)
+SELECT t.*, md5(concat_ws('_', CAST(o.user_id AS VARCHAR), CAST(o.session_ordinal AS VARCHAR))) AS session_id
+FROM t JOIN o ON t.user_id IS NOT DISTINCT FROM o.user_id AND t.event_time = o.event_time
