@@ -9,11 +9,16 @@ value are all zone-free, whereas ``date_format`` on an NTZ timestamp and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Korea Standard Time, the zone of the local calendar day by default.
-KST = "Asia/Seoul"
+# Korea Standard Time, the zone of the local calendar day by default: a fixed
+# UTC+9 (Asia/Seoul has kept no daylight saving since 1988).
+KST = "+09:00"
+
+_OFFSET = re.compile(r"^([+-])(\d{2}):(\d{2})$")
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -29,7 +34,16 @@ def _name(c: str) -> str:
 
 
 def local_time(utc, zone: str = KST) -> Column:
-    """Wall clock in ``zone`` at the UTC instant ``utc`` (NTZ in, NTZ out)."""
+    """Wall clock in ``zone`` at the UTC instant ``utc`` (NTZ in, NTZ out).
+
+    A fixed offset such as ``+09:00`` is plain interval arithmetic; a region
+    zone such as ``America/New_York`` follows its daylight-saving rules.
+    """
+    m = _OFFSET.match(zone)
+    if m:
+        sign = -1 if m.group(1) == "-" else 1
+        minutes = sign * (int(m.group(2)) * 60 + int(m.group(3)))
+        return _col(utc) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(utc))
 
 

@@ -397,17 +397,14 @@ def csv_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_ingest_csv(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The whole batch from raw CSV export lines to the weekly users-and-sessions report."""
-    from sessionlake.plans.batch import new_table_name, run_batch
+    from sessionlake.plans.batch import new_table_name, run_csv_batch
     from sessionlake.sources import fs
-    from sessionlake.sources.csv_exports import as_events, parse_exports, rejected_lines
 
-    lines = export_lines(spark, data_dir)
-    rejected_lines(lines).write.mode("overwrite").parquet(fs.scratch_path(spark, "bad-lines"))
-    run = run_batch(
+    run = run_csv_batch(
         spark,
-        as_events(parse_exports(lines)),
+        export_lines(spark, data_dir),
         fs.scratch_path(spark, "store"),
         table or new_table_name(),
-        quarantine=fs.scratch_path(spark, "rejected"),
+        fs.scratch_path(spark, "rejected"),
     )
     return run.report

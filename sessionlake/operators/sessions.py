@@ -7,19 +7,23 @@ timeline or comes ``gap_seconds`` or more after the previous one.  The
 session ordinal is the running count of starts, and the session ID is the MD5
 of ``<user>_<ordinal>``.
 
-Design for skew.  Labels depend only on each timeline's *distinct* event
-times, so the work runs on those points rather than on the rows:
+Design for skew.  Labels depend only on each timeline's distinct whole
+seconds, so the work runs on those points rather than on the rows:
 
-1. ``(user, time)`` points are deduplicated with a map-side partial
+1. ``(user, second)`` points are deduplicated with a map-side partial
    aggregate, which collapses the dense bursts of automated accounts.
 2. Gaps and local ordinals are computed by windows partitioned by
-   ``(user, day bucket)``: a window group never holds more than one UTC day
-   of one user's distinct times, however large the user is.
+   ``(user, day bucket)``: a window group never holds more than the 86,400
+   seconds of one UTC day of one user, however large the user is.
 3. A small per-``(user, bucket)`` summary is stitched with a second window
    (one row per active day of a user) that carries the previous bucket's last
    time and the number of starts before each bucket.
 4. Labels are joined back onto the rows with an equi-join on
-   ``(user, time)``; adaptive execution splits that join if one key is hot.
+   ``(user, second)``; adaptive execution splits that join if one key is hot
+   (or broadcasts the labels when they are small).
+
+:func:`event_gaps` needs the exact previous time, so it runs the same
+scheme on distinct exact times (:func:`timeline_points`).
 
 No step puts a whole user, or all null-user rows, in one task.
 """
@@ -160,6 +164,82 @@ def timeline_points(
     )
 
 
+def second_labels(
+    events: DataFrame,
+    gap_seconds: int = DEFAULT_GAP,
+    user: str = "user_id",
+    time: str = "event_time",
+    carry: DataFrame | None = None,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Session ordinal of every distinct ``(user, whole second)``.
+
+    Sessions depend only on whole seconds, so the points are distinct
+    ``(user, second)`` pairs: at most one day of seconds (86,400) per
+    ``(user, day)`` window group, however many rows share them.  Returns the
+    internal user-key columns, the second and ``session_ordinal``.
+    """
+    pts = _user_key_columns(events.where(F.col(time).isNotNull()), user)
+    # Keys are made non-nullable (times are non-null here), so the optimizer
+    # infers no extra null filters and both uses of the points share one shuffle.
+    sec = F.coalesce(whole_seconds(time), F.lit(0).cast("long"))
+    pts = pts.select(_UN, _UK, sec.alias(_SEC)).distinct()
+    pts = pts.withColumn(
+        _BKT, F.coalesce(F.floor(F.col(_SEC) / F.lit(bucket_seconds)).cast("long"), F.lit(0).cast("long"))
+    )
+    w_in = Window.partitionBy(_UN, _UK, _BKT).orderBy(_SEC)
+    prev = F.lag(F.col(_SEC)).over(w_in)
+    pts = pts.withColumn(
+        "__sl_lstart",
+        F.when(prev.isNotNull() & ((F.col(_SEC) - prev) >= F.lit(gap_seconds)), F.lit(1)).otherwise(F.lit(0)),
+    ).withColumn(
+        "__sl_lrank",
+        F.sum("__sl_lstart").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    buckets = pts.groupBy(_UN, _UK, _BKT).agg(
+        F.min(_SEC).alias("__sl_first"),
+        F.max(_SEC).alias("__sl_last"),
+        F.sum("__sl_lstart").cast("long").alias("__sl_inner"),
+        F.lit(None).cast("long").alias("__sl_carry"),
+    )
+    if carry is not None:
+        c = _user_key_columns(carry, user).select(
+            _UN,
+            _UK,
+            F.lit(_CARRY_BUCKET).cast("long").alias(_BKT),
+            whole_seconds("last_time").alias("__sl_first"),
+            whole_seconds("last_time").alias("__sl_last"),
+            F.lit(0).cast("long").alias("__sl_inner"),
+            F.col("sessions").cast("long").alias("__sl_carry"),
+        )
+        buckets = buckets.unionByName(c)
+    w_b = Window.partitionBy(_UN, _UK).orderBy(_BKT)
+    plast = F.lag("__sl_last").over(w_b)
+    buckets = (
+        buckets.withColumn(
+            "__sl_fstart",
+            F.when(
+                plast.isNull() | ((F.col("__sl_first") - plast) >= F.lit(gap_seconds)), F.lit(1)
+            ).otherwise(F.lit(0)),
+        )
+        .withColumn("__sl_starts", F.coalesce(F.col("__sl_carry"), F.col("__sl_fstart") + F.col("__sl_inner")))
+        .withColumn(
+            "__sl_before",
+            F.coalesce(F.sum("__sl_starts").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .where(F.col("__sl_carry").isNull())
+        .select(_UN, _UK, _BKT, (F.col("__sl_before") + F.col("__sl_fstart")).alias("__sl_base"))
+    )
+    labels = pts.join(buckets, [_UN, _UK, _BKT], "inner")
+    return labels.select(_UN, _UK, _SEC, (F.col("__sl_base") + F.col("__sl_lrank")).cast("long").alias("session_ordinal"))
+
+
+def _label_by_second(events: DataFrame, labels: DataFrame, user: str, time: str) -> DataFrame:
+    sec = F.coalesce(whole_seconds(time), F.lit(0).cast("long"))
+    rows = _user_key_columns(events.where(F.col(time).isNotNull()), user).withColumn(_SEC, sec)
+    return rows.join(labels, [_UN, _UK, _SEC], "inner").drop(_UN, _UK, _SEC)
+
+
 def _label_rows(
     events: DataFrame,
     labels: DataFrame,
@@ -185,20 +265,19 @@ def sessionize(
     Rows with a null time cannot be placed in a timeline and are left out;
     :func:`null_time_rows` returns them for quarantine.
     """
-    pts = timeline_points(events, gap_seconds, user, time, carry)
-    labels = pts.select(
-        _UN, _UK, time, _session_id(F.col(user), F.col("session_ordinal")).alias(output)
-    )
-    return _label_rows(events, labels, user, time).select(*events.columns, output)
+    pts = second_labels(events, gap_seconds, user, time, carry)
+    dtype = events.schema[user].dataType
+    uid = F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK))
+    labels = pts.select(_UN, _UK, _SEC, _session_id(uid, F.col("session_ordinal")).alias(output))
+    return _label_by_second(events, labels, user, time).select(*events.columns, output)
 
 
 def session_ordinals(
     events: DataFrame, gap_seconds: int = DEFAULT_GAP, user: str = "user_id", time: str = "event_time"
 ) -> DataFrame:
     """Every row with a time plus ``session_ordinal``, the running count of session starts."""
-    pts = timeline_points(events, gap_seconds, user, time)
-    labels = pts.select(_UN, _UK, time, "session_ordinal")
-    return _label_rows(events, labels, user, time).select(*events.columns, "session_ordinal")
+    labels = second_labels(events, gap_seconds, user, time)
+    return _label_by_second(events, labels, user, time).select(*events.columns, "session_ordinal")
 
 
 def event_gaps(

@@ -19,10 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.functions.time import KST
 from sessionlake.operators.activity import weekly_activity
+from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, null_time_rows
+from sessionlake.sources import fs
 from sessionlake.sources.catalog import create_external_table
-from sessionlake.sources.store import WriteResult, resumable_write, stored_rows
+from sessionlake.sources.csv_exports import RAW_COLUMNS, as_events, classify_lines
+from sessionlake.sources.store import WriteResult, resumable_write, sessionize_located
 
 
 @dataclass
@@ -43,14 +47,15 @@ def run_batch(
     store: str,
     table: str,
     gap_seconds: int = DEFAULT_GAP,
-    zone: str = "Asia/Seoul",
+    zone: str = KST,
     quarantine: str | None = None,
 ) -> BatchRun:
     rejected = null_time_rows(events)
     if quarantine is not None:
         rejected.write.mode("overwrite").parquet(quarantine)
-    rows = stored_rows(events, gap_seconds, zone)
-    written = resumable_write(rows, spark, store)
+    located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
+    rows = sessionize_located(located, gap_seconds)
+    written = resumable_write(rows, spark, store, day_rows=located)
     create_external_table(spark, table, store)
     report = weekly_activity(spark.table(table), users=True, sessions=True)
     return BatchRun(table, written, rejected, report)
@@ -66,3 +71,27 @@ def row_counts(events: DataFrame, table_rows: DataFrame) -> DataFrame:
     return inp.crossJoin(tab).select(
         F.col("input_rows").cast("long"), F.col("rejected_rows").cast("long"), F.col("table_rows").cast("long")
     )
+
+
+def run_csv_batch(
+    spark: SparkSession,
+    lines: DataFrame,
+    store: str,
+    table: str,
+    rejects: str,
+    gap_seconds: int = DEFAULT_GAP,
+    zone: str = KST,
+) -> BatchRun:
+    """The whole batch from raw export lines.
+
+    Lines are classified and parsed once and staged as Parquet under the
+    checkpoint folder; the rejected lines (quarantined to ``rejects``) and the
+    accepted events both read the staged copy instead of parsing again.
+    """
+    staged = fs.scratch_path(spark, "parsed")
+    classify_lines(lines).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    bad = parsed.where(F.col("header_ok") & (F.col("kind") == "data") & ~F.col("accepted"))
+    bad.select("file_name", "line_no", "line").write.mode("overwrite").parquet(rejects)
+    good = parsed.where(F.col("accepted")).select("file_name", "line_no", *RAW_COLUMNS)
+    return run_batch(spark, as_events(good), store, table, gap_seconds, zone, quarantine=f"{rejects}-timeless")

@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, carryover_state, sessionize
 from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
@@ -58,7 +59,7 @@ def stage_tail(
     tail_raw: DataFrame,
     first_day: str,
     gap_seconds: int = DEFAULT_GAP,
-    zone: str = "Asia/Seoul",
+    zone: str = KST,
 ) -> StagedTail:
     """Sessionize the raw rows of days ``first_day`` onward, continuing from the
     stored history before it, and stage the result under the checkpoint folder.
@@ -72,13 +73,17 @@ def stage_tail(
     rows = sessionize(located, gap_seconds, carry=carry).select(*STORED_COLUMNS)
     staging = fs.scratch_path(spark, "tail")
     write_days(rows, staging)
-    new_days = sorted(r[0] for r in read_store(spark, staging).select(DAY_KEY).distinct().collect())
-    old_days = sorted(
-        r[0] for r in stored.where(F.col(DAY_KEY) >= F.lit(first_day)).select(DAY_KEY).distinct().collect()
-    )
+    new_days = _day_dirs(spark, staging)
+    old_days = [d for d in _day_dirs(spark, store) if d >= first_day]
     return StagedTail(first_day, staging, new_days, sorted(set(old_days) - set(new_days)))
 
 
+def _day_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Day keys of the day directories under ``path`` (a metadata listing)."""
+    prefix = DAY_KEY + "="
+    return sorted(d[len(prefix):] for d in fs.list_dirs(spark, path) if d.startswith(prefix))
+
+
 def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list[str] | None = None) -> list[str]:
     """Replace store days by their staged content (all staged days, or ``days``).
 
@@ -114,7 +119,7 @@ def prepare_export_load(
     export_rows: DataFrame,
     export_name: str,
     gap_seconds: int = DEFAULT_GAP,
-    zone: str = "Asia/Seoul",
+    zone: str = KST,
 ) -> StagedTail:
     """Stage the store days that change when ``export_name`` is (re)loaded with ``export_rows``."""
     if fs.exists(spark, store):
@@ -139,7 +144,7 @@ def load_export(
     export_rows: DataFrame,
     export_name: str,
     gap_seconds: int = DEFAULT_GAP,
-    zone: str = "Asia/Seoul",
+    zone: str = KST,
     quarantine: str | None = None,
 ) -> LoadResult:
     """Load (or reload) one export as a further period of the store."""

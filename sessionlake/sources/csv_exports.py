@@ -35,7 +35,8 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 # One CSV field: a double-quoted field with "" escapes, or an unquoted field without commas or quotes.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _LINE_OK = "^" + _FIELD + "(?:," + _FIELD + "){" + str(len(RAW_COLUMNS) - 1) + "}$"
-_FIELD_AT = r'(?:^|,)(' + _FIELD + ")"
+# Each field preceded by a comma; lines are given a leading comma first so no match is empty.
+_FIELD_AT = r",(" + _FIELD + ")"
 _TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?: UTC)?$"
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
@@ -89,7 +90,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     body = body.withColumn("kind", F.when(skipped, F.lit("skipped")).otherwise(F.lit("data")))
     body = body.withColumn("__shape_ok", F.col("line").rlike(_LINE_OK))
-    fields = F.when(F.col("__shape_ok"), F.regexp_extract_all(F.col("line"), F.lit(_FIELD_AT), F.lit(1)))
+    fields = F.when(
+        F.col("__shape_ok"), F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELD_AT), F.lit(1))
+    )
     texts = F.transform(
         fields,
         lambda raw: F.when(

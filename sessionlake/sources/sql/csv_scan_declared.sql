@@ -12,7 +12,7 @@ WITH l AS (
     AND l.line <> 'event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session'
     AND regexp_full_match(l.line, '(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*)){8}')
 ), f AS (
-  SELECT file_name, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS a FROM d
+  SELECT file_name, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS a FROM d
 ), u AS (
   SELECT file_name, line_no,
     list_transform(a, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:length(x)-1], '""', '"')

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionlake.functions.time import KST
 from sessionlake.functions.ids import row_hash
 from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, sessionize
@@ -31,10 +32,14 @@ COMPRESSION = "snappy"
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
 
-def stored_rows(events: DataFrame, gap_seconds: int = DEFAULT_GAP, zone: str = "Asia/Seoul") -> DataFrame:
+def stored_rows(events: DataFrame, gap_seconds: int = DEFAULT_GAP, zone: str = KST) -> DataFrame:
     """The rows a batch stores: every event with a time, its local wall clock
     and day key, and its session over the whole batch, in stored column order."""
-    located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
+    return sessionize_located(with_local_day(events.where(F.col("event_time").isNotNull()), zone), gap_seconds)
+
+
+def sessionize_located(located: DataFrame, gap_seconds: int = DEFAULT_GAP) -> DataFrame:
+    """Stored rows from events already located on their days."""
     sess = sessionize(located, gap_seconds)
     cols = [c for c in STORED_COLUMNS if c in sess.columns] + [
         c for c in sess.columns if c not in STORED_COLUMNS
@@ -91,17 +96,21 @@ class WriteResult:
         return not self.written_days
 
 
-def resumable_write(batch_rows: DataFrame, spark: SparkSession, path: str) -> WriteResult:
+def resumable_write(
+    batch_rows: DataFrame, spark: SparkSession, path: str, day_rows: DataFrame | None = None
+) -> WriteResult:
     """Store only the days of the batch that are not stored yet; do nothing when none are.
 
     The day list is calendar-sized metadata, so it is brought to the driver to
     decide whether to write and to build the day filter.  Sessions must have
     been computed over the whole batch before this call, so days written now
-    and days stored earlier agree.
+    and days stored earlier agree.  ``day_rows``, the same rows located on
+    their days but not sessionized, lets the day list skip the sessions.
     """
     if fs.exists(spark, path):
         require_store_schema(spark, path, batch_rows.schema)
-    days = sorted(r[DAY_KEY] for r in pending_days(batch_rows, spark, path).select(DAY_KEY).collect())
+    source = day_rows if day_rows is not None else batch_rows
+    days = sorted(r[DAY_KEY] for r in pending_days(source, spark, path).select(DAY_KEY).collect())
     if not days:
         return WriteResult([])
     write_days(batch_rows.where(F.col(DAY_KEY).isin(days)), path)
@@ -193,37 +202,35 @@ def repair_days(source_rows: DataFrame, spark: SparkSession, path: str) -> DataF
     return spark.createDataFrame([tuple(r) for r in audit_rows], schema)
 
 
-def store_columns(spark: SparkSession, path: str) -> DataFrame:
+def store_column_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Every data column present in any file of the store, with its Spark type name.
 
     The file schemas are merged by Spark (a distributed footer read); the day
     key comes from directory names and is always reported as a string.
     """
     merged = spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path).schema
-    rows = [(f.name, f.dataType.simpleString()) for f in merged.fields if f.name != DAY_KEY]
-    rows.append((DAY_KEY, "string"))
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    cols = [(f.name, f.dataType.simpleString()) for f in merged.fields if f.name != DAY_KEY]
+    return cols + [(DAY_KEY, "string")]
+
+
+def _schema_matches(spark: SparkSession, path: str, expected: T.StructType) -> list[tuple[str, str, bool]]:
+    want = {f.name: f.dataType.simpleString() for f in expected.fields}
+    return [(name, dtype, want.get(name) == dtype) for name, dtype in store_column_types(spark, path)]
 
 
 def check_store_schema(spark: SparkSession, path: str, expected: T.StructType = STORED_SCHEMA) -> DataFrame:
     """Columns of the store with ``matches``: name and type equal to what the job writes."""
-    want = {f.name: f.dataType.simpleString() for f in expected.fields}
-    cols = store_columns(spark, path)
-    exp = spark.createDataFrame(list(want.items()), "column_name string, expected_type string")
-    return cols.join(exp, "column_name", "left").select(
-        "column_name",
-        "data_type",
-        F.coalesce(F.col("data_type") == F.col("expected_type"), F.lit(False)).alias("matches"),
+    return spark.createDataFrame(
+        _schema_matches(spark, path, expected), "column_name string, data_type string, matches boolean"
     )
 
 
 def require_store_schema(spark: SparkSession, path: str, rows_schema: T.StructType | None = None) -> None:
     """Refuse to add to a store whose files do not have the columns and types the job writes."""
     expected = stored_schema_for(rows_schema) if rows_schema is not None else STORED_SCHEMA
-    bad = check_store_schema(spark, path, expected).where(~F.col("matches")).collect()
+    bad = [f"{n} {t}" for n, t, ok in _schema_matches(spark, path, expected) if not ok]
     if bad:
-        names = ", ".join(f"{r['column_name']} {r['data_type']}" for r in bad)
-        raise ValueError(f"store at {path} does not match the stored schema: {names}")
+        raise ValueError(f"store at {path} does not match the stored schema: {', '.join(bad)}")
 
 
 def compact_days(spark: SparkSession, path: str, days: list[str] | None = None) -> list[str]:
