@@ -165,11 +165,3 @@ FROM shop_events"""
 PUBLISH_TOTAL = "SELECT count(event_time) AS total FROM shop_events"
 
 ROWS_PER_DAY = f"SELECT partition_date, count(*) AS rows FROM ({LOCAL_DAY_EVENTS}) WHERE event_time IS NOT NULL GROUP BY 1"
-ROWS_PER_DAY_WITHOUT_20261205 = f"SELECT * FROM ({ROWS_PER_DAY}) WHERE partition_date <> '20261205'"
-STORED_DAYS_STANDIN = (
-    f"SELECT partition_date FROM ({ROWS_PER_DAY}) WHERE partition_date < '20261211' AND partition_date <> '20261205'"
-)
-PENDING_DAYS_STANDIN = (
-    f"SELECT partition_date, rows FROM ({ROWS_PER_DAY}) WHERE partition_date >= '20261211' OR partition_date = '20261205'"
-)
-RERUN_IS_NOOP = "SELECT * FROM (VALUES ('partial', false), ('complete', true)) v(state, nothing_to_write)"
