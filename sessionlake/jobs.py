@@ -198,6 +198,16 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_activity(_located_sessions(spark, data_dir), approx=True)
 
 
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users and sessions per local calendar month."""
+    return activity.monthly_activity(_located_sessions(spark, data_dir))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions (and their rows) last how long, in fixed duration buckets."""
+    return activity.session_length_distribution(sessions.session_summary(_located_sessions(spark, data_dir)))
+
+
 # ---- exports ---------------------------------------------------------------
 
 

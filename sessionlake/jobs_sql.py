@@ -165,3 +165,18 @@ FROM shop_events"""
 PUBLISH_TOTAL = "SELECT count(event_time) AS total FROM shop_events"
 
 ROWS_PER_DAY = f"SELECT partition_date, count(*) AS rows FROM ({LOCAL_DAY_EVENTS}) WHERE event_time IS NOT NULL GROUP BY 1"
+
+MONTHLY_ACTIVE_USERS = f"""{sessions_cte()}
+SELECT strftime(CAST(event_time_kst AS DATE), '%Y-%m') AS month,
+       min(CAST(event_time_kst AS DATE)) AS start_date, max(CAST(event_time_kst AS DATE)) AS end_date,
+       count(DISTINCT user_id) AS mau_user_id, count(DISTINCT session_id) AS mau_session_id
+FROM s GROUP BY 1 ORDER BY 1"""
+
+SESSION_LENGTH_DISTRIBUTION = f"""
+WITH d AS ({SESSION_SUMMARY})
+SELECT CAST(CASE WHEN duration_seconds >= 3600 THEN 3600 WHEN duration_seconds >= 1800 THEN 1800
+                 WHEN duration_seconds >= 900 THEN 900 WHEN duration_seconds >= 300 THEN 300
+                 WHEN duration_seconds >= 60 THEN 60 WHEN duration_seconds >= 1 THEN 1 ELSE 0 END AS BIGINT)
+         AS bucket_start_seconds,
+       count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events
+FROM d GROUP BY 1 ORDER BY 1"""

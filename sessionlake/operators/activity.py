@@ -78,3 +78,34 @@ def daily_activity(stored: DataFrame, approx: bool = False, day_col: str = "part
         *_measures(True, True, approx, names),
     )
     return rep.orderBy(day_col)
+
+
+def monthly_activity(stored: DataFrame, local_col: str = "event_time_kst") -> DataFrame:
+    """Active users and sessions per local calendar month (``yyyy-MM``), with the
+    least and greatest local dates observed in it; sorted by month."""
+    rows = stored.where(F.col(local_col).isNotNull()).withColumn("__sl_date", F.to_date(local_col))
+    rep = rows.groupBy(F.date_format("__sl_date", "yyyy-MM").alias("month")).agg(
+        F.min("__sl_date").alias("start_date"),
+        F.max("__sl_date").alias("end_date"),
+        F.countDistinct("user_id").cast("long").alias("mau_user_id"),
+        F.countDistinct("session_id").cast("long").alias("mau_session_id"),
+    )
+    return rep.orderBy("month")
+
+
+# Lower bounds, in seconds, of the session-length buckets: one event or one
+# second, under a minute, under five minutes, under fifteen, under thirty,
+# under an hour, an hour or more.
+DURATION_BUCKETS = [0, 1, 60, 300, 900, 1800, 3600]
+
+
+def session_length_distribution(summary: DataFrame) -> DataFrame:
+    """Sessions and their rows per duration bucket, from one-row-per-session summaries."""
+    bucket = F.lit(DURATION_BUCKETS[0]).cast("long")
+    for edge in DURATION_BUCKETS[1:]:
+        bucket = F.when(F.col("duration_seconds") >= edge, F.lit(edge).cast("long")).otherwise(bucket)
+    rep = summary.groupBy(bucket.alias("bucket_start_seconds")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("events").cast("long").alias("events"),
+    )
+    return rep.orderBy("bucket_start_seconds")

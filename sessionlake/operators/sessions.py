@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionlake.functions.ids import session_id as _session_id
-from sessionlake.functions.time import whole_seconds
+from sessionlake.functions.time import KST, day_key, local_time, whole_seconds
 
 DEFAULT_GAP = 300
 BUCKET_SECONDS = 86400
@@ -272,6 +272,36 @@ def sessionize(
     return _label_by_second(events, labels, user, time).select(*events.columns, output)
 
 
+def session_state(
+    events: DataFrame,
+    gap_seconds: int = DEFAULT_GAP,
+    zone: str = KST,
+    user: str = "user_id",
+    time: str = "event_time",
+    carry: DataFrame | None = None,
+    day: str = "partition_date",
+) -> DataFrame:
+    """Per local day and user: the last event second of the day (``last_time``)
+    and the session ordinal reached by its end (``sessions``).
+
+    A later period continues every user from the latest such row before its
+    first day.  Computed from the per-second labels, never from the rows, so
+    it is a small aggregate (one row per active user-day).
+    """
+    pts = second_labels(events, gap_seconds, user, time, carry)
+    dtype = events.schema[user].dataType
+    at = F.expr(f"timestampadd(SECOND, {_SEC}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    g = pts.withColumn(day, day_key(local_time(at, zone))).groupBy(day, _UN, _UK).agg(
+        F.max(_SEC).alias("__sl_last_sec"), F.max("session_ordinal").alias("sessions")
+    )
+    return g.select(
+        day,
+        F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK)).alias(user),
+        F.expr(f"timestampadd(SECOND, __sl_last_sec, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("last_time"),
+        F.col("sessions").cast("long").alias("sessions"),
+    )
+
+
 def session_ordinals(
     events: DataFrame, gap_seconds: int = DEFAULT_GAP, user: str = "user_id", time: str = "event_time"
 ) -> DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from sessionlake.functions.time import KST
 from sessionlake.operators.activity import weekly_activity
 from sessionlake.operators.calendar import with_local_day
-from sessionlake.operators.sessions import DEFAULT_GAP, null_time_rows
+from sessionlake.operators.sessions import DEFAULT_GAP, null_time_rows, session_state
 from sessionlake.sources import fs
 from sessionlake.sources.catalog import create_external_table
 from sessionlake.sources.csv_exports import RAW_COLUMNS, as_events, classify_lines
-from sessionlake.sources.store import WriteResult, resumable_write, sessionize_located
+from sessionlake.sources.store import WriteResult, resumable_write, sessionize_located, write_state
 
 
 @dataclass
@@ -56,6 +56,9 @@ def run_batch(
     located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
     rows = sessionize_located(located, gap_seconds)
     written = resumable_write(rows, spark, store, day_rows=located)
+    if written.written_days:
+        state = session_state(located, gap_seconds, zone)
+        write_state(state.where(F.col("partition_date").isin(written.written_days)), store)
     create_external_table(spark, table, store)
     report = weekly_activity(spark.table(table), users=True, sessions=True)
     return BatchRun(table, written, rejected, report)

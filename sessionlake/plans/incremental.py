@@ -5,7 +5,9 @@ renumber that user's later sessions.  A load therefore rewrites every stored
 day from ``d0``, the earliest local day it touches, onward:
 
 1. From stored days before ``d0`` take each user's last event time and
-   session count (:func:`~sessionlake.operators.sessions.carryover_state`).
+   session count.  The store keeps a small per-day session state beside the
+   day directories for this, so a load reads one row per active user-day
+   instead of the event history (:func:`~sessionlake.sources.store.carry_before`).
 2. Take the raw rows of days ``d0`` onward: the stored rows that the load
    does not replace, plus the load's own rows.
 3. Sessionize them, continuing each timeline from its carried state.
@@ -29,10 +31,19 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
-from sessionlake.operators.sessions import DEFAULT_GAP, carryover_state, sessionize
+from sessionlake.operators.sessions import DEFAULT_GAP, session_state, sessionize
 from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from sessionlake.sources import fs
-from sessionlake.sources.store import read_store, require_store_schema, write_days
+from sessionlake.sources.store import (
+    STATE_SCHEMA,
+    day_dirs,
+    carry_before,
+    read_store,
+    require_store_schema,
+    state_path,
+    write_days,
+    write_state,
+)
 
 
 @dataclass
@@ -67,23 +78,17 @@ def stage_tail(
     Staging cuts the lineage to the store that is about to be overwritten and
     makes the publish a plain copy of finished files.
     """
-    stored = read_store(spark, store)
-    carry = carryover_state(stored, first_day)
+    carry = carry_before(spark, store, first_day)
     located = with_local_day(tail_raw.where(F.col("event_time").isNotNull()), zone)
     rows = sessionize(located, gap_seconds, carry=carry).select(*STORED_COLUMNS)
     staging = fs.scratch_path(spark, "tail")
     write_days(rows, staging)
-    new_days = _day_dirs(spark, staging)
-    old_days = [d for d in _day_dirs(spark, store) if d >= first_day]
+    write_state(session_state(located, gap_seconds, zone, carry=carry), staging)
+    new_days = day_dirs(spark, staging)
+    old_days = [d for d in day_dirs(spark, store) if d >= first_day]
     return StagedTail(first_day, staging, new_days, sorted(set(old_days) - set(new_days)))
 
 
-def _day_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Day keys of the day directories under ``path`` (a metadata listing)."""
-    prefix = DAY_KEY + "="
-    return sorted(d[len(prefix):] for d in fs.list_dirs(spark, path) if d.startswith(prefix))
-
-
 def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list[str] | None = None) -> list[str]:
     """Replace store days by their staged content (all staged days, or ``days``).
 
@@ -95,9 +100,13 @@ def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list
     todo = staged.days if days is None else [d for d in staged.days if d in set(days)]
     if todo:
         write_days(read_store(spark, staged.path).where(F.col(DAY_KEY).isin(todo)), store)
+        staged_state = spark.read.schema(STATE_SCHEMA).parquet(state_path(staged.path))
+        write_state(staged_state.where(F.col(DAY_KEY).isin(todo)), store)
     for d in staged.emptied_days if days is None else [d for d in staged.emptied_days if d in set(days)]:
         empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
         empty.write.mode("overwrite").option("compression", "snappy").parquet(f"{store}/{DAY_KEY}={d}")
+        no_state = spark.createDataFrame([], STATE_SCHEMA).drop(DAY_KEY)
+        no_state.write.mode("overwrite").parquet(f"{state_path(store)}/{DAY_KEY}={d}")
     return todo
 
 

@@ -28,6 +28,17 @@ from sessionlake.schema import DAY_KEY, STORED_COLUMNS, STORED_SCHEMA, stored_sc
 from sessionlake.sources import fs
 
 COMPRESSION = "snappy"
+# Per-day session state lives beside the day directories; the leading
+# underscore hides it from Parquet readers and from partition discovery.
+STATE_DIR = "_session_state"
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("last_time", T.TimestampNTZType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField(DAY_KEY, T.StringType()),
+    ]
+)
 # Target size of one compacted file.
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
@@ -264,3 +275,45 @@ def compact_days(spark: SparkSession, path: str, days: list[str] | None = None)
         .parquet(path)
     )
     return todo
+
+
+def state_path(store: str) -> str:
+    return f"{store}/{STATE_DIR}"
+
+
+def write_state(state: DataFrame, store: str) -> None:
+    """Write per-day session state for the days present in ``state``, replacing only those days."""
+    (
+        state.select(*STATE_SCHEMA.names)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
+        .partitionBy(DAY_KEY)
+        .parquet(state_path(store))
+    )
+
+
+def day_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Day keys of the day directories under ``path`` (a metadata listing)."""
+    prefix = DAY_KEY + "="
+    return sorted(d[len(prefix):] for d in fs.list_dirs(spark, path) if d.startswith(prefix))
+
+
+def carry_before(spark: SparkSession, store: str, before_day: str) -> DataFrame:
+    """Each user's last event time and session count before ``before_day``.
+
+    When every stored day before it has its session state, this reads the
+    state (one row per active user-day; ordinals never decrease, so the
+    latest values are maxima).  Otherwise it falls back to aggregating the
+    stored rows of those days.
+    """
+    from sessionlake.operators.sessions import carryover_state
+
+    history = [d for d in day_dirs(spark, store) if d < before_day]
+    with_state = set(day_dirs(spark, state_path(store)))
+    if all(d in with_state for d in history):
+        if not history:
+            return spark.createDataFrame([], "user_id bigint, last_time timestamp_ntz, sessions bigint")
+        st = spark.read.schema(STATE_SCHEMA).parquet(state_path(store)).where(F.col(DAY_KEY) < F.lit(before_day))
+        return st.groupBy("user_id").agg(F.max("last_time").alias("last_time"), F.max("sessions").alias("sessions"))
+    return carryover_state(read_store(spark, store), before_day)

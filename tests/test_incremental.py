@@ -67,3 +67,24 @@ def test_a_day_emptied_by_a_reload_holds_no_rows(spark, tmp_dir):
     incremental.load_export(spark, path, events(spark, [moved]), "b")
     days = sorted(r.partition_date for r in read_store(spark, path).collect())
     assert days == ["20240101", "20240106"]
+
+
+def test_session_state_gives_the_same_carry_as_the_history(spark, sf001, tmp_dir):
+    from sessionlake.operators.sessions import carryover_state
+    from sessionlake.sources.store import carry_before, day_dirs, state_path
+
+    ev = jobs.shop_events(spark, sf001)
+    names = [r[0] for r in jobs.read_table(spark, sf001, "export_files").orderBy("exported_at").collect()]
+    path = f"{tmp_dir}/store"
+    for n in names:
+        incremental.load_export(spark, path, ev.where(F.col("export_file") == n), n)
+    assert day_dirs(spark, state_path(path)) == day_dirs(spark, path)
+    stored = read_store(spark, path)
+    for day in ["20261115", "20261201", "20270101", "20270120"]:
+        via_state = carry_before(spark, path, day).select(
+            "user_id", F.expr("timestampadd(SECOND, unix_timestamp(last_time), TIMESTAMP_NTZ'1970-01-01')"), "sessions"
+        )
+        via_rows = carryover_state(stored, day).select(
+            "user_id", F.expr("timestampadd(SECOND, unix_timestamp(last_time), TIMESTAMP_NTZ'1970-01-01')"), "sessions"
+        )
+        assert multiset(via_state.collect()) == multiset(via_rows.collect())

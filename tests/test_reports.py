@@ -28,6 +28,8 @@ CASES = [
     ("wau_sessions_by_iso_year", jobs_sql.WAU_SESSIONS_BY_ISO_YEAR),
     ("wau_users_and_sessions", jobs_sql.WAU_USERS_AND_SESSIONS),
     ("wau_day_range", jobs_sql.WAU_DECEMBER_2026),
+    ("monthly_active_users", jobs_sql.MONTHLY_ACTIVE_USERS),
+    ("session_length_distribution", jobs_sql.SESSION_LENGTH_DISTRIBUTION),
     ("export_file_counts", jobs_sql.EXPORT_FILE_COUNTS),
     ("out_of_period_rows", jobs_sql.OUT_OF_PERIOD_ROWS),
     ("csv_scan_declared", csv_exports_sql.CSV_SCAN_DECLARED),
