@@ -29,3 +29,30 @@ def test_day_query_pushes_a_time_range_into_the_scan(spark, sf001):
 def test_reports_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.wau_by_iso_year(spark, sf001))
     assert "ReadSchema: struct<event_time:timestamp_ntz,user_id:bigint>" in plan
+
+
+def test_stored_day_filter_prunes_partitions(spark, sf001, tmp_dir):
+    from sessionlake.operators.calendar import events_of_day
+    from sessionlake.sources.store import read_store, stored_rows, write_days
+
+    path = f"{tmp_dir}/store"
+    write_days(stored_rows(jobs.shop_events(spark, sf001)), path)
+    plan = _plan(events_of_day(read_store(spark, path), "20261127"))
+    assert "PartitionFilters: [isnotnull(partition_date" in plan and "20261127" in plan
+
+
+def test_carry_reads_session_state_not_history(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from sessionlake.plans import incremental
+    from sessionlake.sources.store import carry_before
+    from tests.helpers import events, ts
+
+    a = (ts("2024-01-01 00:00:00"), "view", 1, 2, None, None, 1.0, 1, "s", "a")
+    b = (ts("2024-01-09 00:00:00"), "view", 1, 2, None, None, 1.0, 1, "s", "b")
+    path = f"{tmp_dir}/store"
+    incremental.load_export(spark, path, events(spark, [a]), "a")
+    incremental.load_export(spark, path, events(spark, [b]), "b")
+    plan = _plan(carry_before(spark, path, "20240109"))
+    assert "_session_state" in plan and "session_id" not in plan
+    assert carry_before(spark, path, "20240109").where(F.col("user_id") == 1).first().sessions == 1
