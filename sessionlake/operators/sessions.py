@@ -259,8 +259,10 @@ def sessionize(
     time: str = "event_time",
     carry: DataFrame | None = None,
     output: str = "session_id",
+    ordinal: str | None = None,
 ) -> DataFrame:
-    """Every row with a time, unchanged, plus its ``session_id``.
+    """Every row with a time, unchanged, plus its ``session_id`` (and, when
+    ``ordinal`` names a column, the session ordinal too).
 
     Rows with a null time cannot be placed in a timeline and are left out;
     :func:`null_time_rows` returns them for quarantine.
@@ -268,8 +270,9 @@ def sessionize(
     pts = second_labels(events, gap_seconds, user, time, carry)
     dtype = events.schema[user].dataType
     uid = F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK))
-    labels = pts.select(_UN, _UK, _SEC, _session_id(uid, F.col("session_ordinal")).alias(output))
-    return _label_by_second(events, labels, user, time).select(*events.columns, output)
+    extra = [F.col("session_ordinal").alias(ordinal)] if ordinal else []
+    labels = pts.select(_UN, _UK, _SEC, _session_id(uid, F.col("session_ordinal")).alias(output), *extra)
+    return _label_by_second(events, labels, user, time).select(*events.columns, output, *([ordinal] if ordinal else []))
 
 
 def session_state(

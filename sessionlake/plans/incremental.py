@@ -28,10 +28,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
-from sessionlake.operators.sessions import DEFAULT_GAP, session_state, sessionize
+from sessionlake.operators.sessions import DEFAULT_GAP, sessionize
 from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from sessionlake.sources import fs
 from sessionlake.sources.store import (
@@ -40,12 +41,21 @@ from sessionlake.sources.store import (
     carry_before,
     read_store,
     require_store_schema,
+    state_of_rows,
     state_path,
     write_days,
     write_state,
 )
 
 
+# Staged rows keep their session ordinal, from which the session state is derived.
+_ORDINAL = "session_ordinal"
+_STAGED_SCHEMA = T.StructType(
+    [f for f in STORED_SCHEMA.fields if f.name != DAY_KEY]
+    + [T.StructField(_ORDINAL, T.LongType()), STORED_SCHEMA[DAY_KEY]]
+)
+
+
 @dataclass
 class LoadResult:
     first_day: str | None
@@ -80,10 +90,9 @@ def stage_tail(
     """
     carry = carry_before(spark, store, first_day)
     located = with_local_day(tail_raw.where(F.col("event_time").isNotNull()), zone)
-    rows = sessionize(located, gap_seconds, carry=carry).select(*STORED_COLUMNS)
+    rows = sessionize(located, gap_seconds, carry=carry, ordinal=_ORDINAL).select(*STORED_COLUMNS, _ORDINAL)
     staging = fs.scratch_path(spark, "tail")
     write_days(rows, staging)
-    write_state(session_state(located, gap_seconds, zone, carry=carry), staging)
     new_days = day_dirs(spark, staging)
     old_days = [d for d in day_dirs(spark, store) if d >= first_day]
     return StagedTail(first_day, staging, new_days, sorted(set(old_days) - set(new_days)))
@@ -99,9 +108,9 @@ def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list
         return []
     todo = staged.days if days is None else [d for d in staged.days if d in set(days)]
     if todo:
-        write_days(read_store(spark, staged.path).where(F.col(DAY_KEY).isin(todo)), store)
-        staged_state = spark.read.schema(STATE_SCHEMA).parquet(state_path(staged.path))
-        write_state(staged_state.where(F.col(DAY_KEY).isin(todo)), store)
+        staged_rows = read_store(spark, staged.path, _STAGED_SCHEMA).where(F.col(DAY_KEY).isin(todo))
+        write_days(staged_rows.drop(_ORDINAL), store)
+        write_state(state_of_rows(staged_rows, _ORDINAL), store)
     for d in staged.emptied_days if days is None else [d for d in staged.emptied_days if d in set(days)]:
         empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
         empty.write.mode("overwrite").option("compression", "snappy").parquet(f"{store}/{DAY_KEY}={d}")

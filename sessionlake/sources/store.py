@@ -281,6 +281,15 @@ def state_path(store: str) -> str:
     return f"{store}/{STATE_DIR}"
 
 
+def state_of_rows(rows: DataFrame, ordinal: str = "session_ordinal") -> DataFrame:
+    """Per-day session state from sessionized rows that carry their ordinal:
+    a partial aggregate to one row per active user-day."""
+    from sessionlake.functions.time import second_floor
+
+    g = rows.groupBy(DAY_KEY, "user_id").agg(F.max("event_time").alias("__t"), F.max(ordinal).alias("sessions"))
+    return g.select(DAY_KEY, "user_id", second_floor("__t").alias("last_time"), F.col("sessions").cast("long"))
+
+
 def write_state(state: DataFrame, store: str) -> None:
     """Write per-day session state for the days present in ``state``, replacing only those days."""
     (
