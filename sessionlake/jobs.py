@@ -208,6 +208,11 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.session_length_distribution(sessions.session_summary(_located_sessions(spark, data_dir)))
 
 
+def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each first-active ISO week, how many of its users are active in each later week."""
+    return activity.weekly_retention(_located_events(spark, data_dir))
+
+
 # ---- exports ---------------------------------------------------------------
 
 

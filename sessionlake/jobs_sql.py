@@ -180,3 +180,15 @@ SELECT CAST(CASE WHEN duration_seconds >= 3600 THEN 3600 WHEN duration_seconds >
          AS bucket_start_seconds,
        count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events
 FROM d GROUP BY 1 ORDER BY 1"""
+
+USER_RETENTION_BY_WEEK = """
+WITH w AS (
+  SELECT DISTINCT user_id,
+         isoyear(CAST(event_time + INTERVAL 9 HOUR AS DATE)) * 100
+           + weekofyear(CAST(event_time + INTERVAL 9 HOUR AS DATE)) AS wk
+  FROM shop_events WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+), f AS (SELECT user_id, min(wk) AS cohort FROM w GROUP BY user_id)
+SELECT CAST(cohort // 100 AS INTEGER) AS cohort_iso_year, CAST(cohort % 100 AS INTEGER) AS cohort_week,
+       CAST(wk // 100 AS INTEGER) AS iso_year, CAST(wk % 100 AS INTEGER) AS week_number,
+       count(*) AS users
+FROM w JOIN f USING (user_id) GROUP BY cohort, wk ORDER BY cohort, wk"""

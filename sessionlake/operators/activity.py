@@ -109,3 +109,30 @@ def session_length_distribution(summary: DataFrame) -> DataFrame:
         F.sum("events").cast("long").alias("events"),
     )
     return rep.orderBy("bucket_start_seconds")
+
+
+def weekly_retention(located: DataFrame, local_col: str = "event_time_kst") -> DataFrame:
+    """Users of each first-active ISO week (the cohort) who are active in each
+    week from then on.
+
+    Works on distinct ``(user, ISO year, week)`` pairs, reduced with partial
+    aggregation, so a heavy user contributes one row per active week.  The
+    per-user first week is an aggregate of those pairs joined back on the
+    user; no group ever holds more than one user's weeks.
+    """
+    d = F.to_date(local_col)
+    weeks = (
+        located.where(F.col(local_col).isNotNull() & F.col("user_id").isNotNull())
+        .select("user_id", (iso_year(d) * 100 + iso_week(d)).alias("__w"))
+        .distinct()
+    )
+    first = weeks.groupBy("user_id").agg(F.min("__w").alias("__c"))
+    pairs = weeks.join(first, "user_id")
+    rep = pairs.groupBy("__c", "__w").agg(F.count(F.lit(1)).alias("users"))
+    return rep.select(
+        (F.col("__c") / 100).cast("int").alias("cohort_iso_year"),
+        (F.col("__c") % 100).cast("int").alias("cohort_week"),
+        (F.col("__w") / 100).cast("int").alias("iso_year"),
+        (F.col("__w") % 100).cast("int").alias("week_number"),
+        F.col("users").cast("long"),
+    ).orderBy("cohort_iso_year", "cohort_week", "iso_year", "week_number")

@@ -30,6 +30,7 @@ CASES = [
     ("wau_day_range", jobs_sql.WAU_DECEMBER_2026),
     ("monthly_active_users", jobs_sql.MONTHLY_ACTIVE_USERS),
     ("session_length_distribution", jobs_sql.SESSION_LENGTH_DISTRIBUTION),
+    ("user_retention_by_week", jobs_sql.USER_RETENTION_BY_WEEK),
     ("export_file_counts", jobs_sql.EXPORT_FILE_COUNTS),
     ("out_of_period_rows", jobs_sql.OUT_OF_PERIOD_ROWS),
     ("csv_scan_declared", csv_exports_sql.CSV_SCAN_DECLARED),
