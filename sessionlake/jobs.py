@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sessionlake.operators import activity, calendar, exports, sessions
 from sessionlake.functions.time import second_floor
 from sessionlake.operators.calendar import first_rows, with_iso_week, with_local_day
-from sessionlake.schema import EVENT_COLUMNS
 
 DEFAULT_DAY = "20261127"
 DEFAULT_BOUNDARY = "20261201"

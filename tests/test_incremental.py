@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
-import pytest
 from pyspark.sql import functions as F
 
 from sessionlake import jobs
