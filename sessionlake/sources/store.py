@@ -244,8 +244,11 @@ def require_store_schema(spark: SparkSession, path: str, rows_schema: T.StructTy
         raise ValueError(f"store at {path} does not match the stored schema: {', '.join(bad)}")
 
 
-def compact_days(spark: SparkSession, path: str, days: list[str] | None = None) -> list[str]:
-    """Rewrite stored days as few files each: ``ceil(bytes / 128 MB)`` files per day.
+def compact_days(
+    spark: SparkSession, path: str, days: list[str] | None = None, target_bytes: int = COMPACT_FILE_BYTES
+) -> list[str]:
+    """Rewrite stored days as few files each: ``ceil(bytes / target_bytes)`` files
+    per day (128 MB by default).
 
     Rows are spread over each day's file count by a row hash, and the day
     table that drives it holds one row per stored day.  Each day is replaced
@@ -257,7 +260,7 @@ def compact_days(spark: SparkSession, path: str, days: list[str] | None = None)
     if not todo:
         return []
     plan = [
-        (d, max(1, -(-fs.dir_bytes(spark, f"{path}/{DAY_KEY}={d}") // COMPACT_FILE_BYTES))) for d in todo
+        (d, max(1, -(-fs.dir_bytes(spark, f"{path}/{DAY_KEY}={d}") // target_bytes))) for d in todo
     ]
     files = spark.createDataFrame(plan, f"{DAY_KEY} string, __files int")
     rows = read_store(spark, path).where(F.col(DAY_KEY).isin(todo))

@@ -115,3 +115,14 @@ def test_schema_check_refuses_renamed_column(spark, rows, tmp_dir):
     assert bad["partition_date"].data_type == "string"
     with pytest.raises(ValueError):
         store.resumable_write(rows, spark, path)
+
+
+def test_compaction_splits_a_large_day_by_size(spark, rows, tmp_dir):
+    path = f"{tmp_dir}/store"
+    rows.repartition(12).write.partitionBy("partition_date").parquet(path)
+    day_dir = f"{path}/partition_date=20261203"
+    size = sum(os.path.getsize(os.path.join(day_dir, f)) for f in os.listdir(day_dir))
+    target = size // 3
+    store.compact_days(spark, path, days=["20261203"], target_bytes=target)
+    assert 1 < len(_files(path, "20261203")) <= -(-size // target)
+    assert multiset(read_store(spark, path).collect()) == multiset(rows.collect())
