@@ -101,6 +101,9 @@ def stage_tail(
 def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list[str] | None = None) -> list[str]:
     """Replace store days by their staged content (all staged days, or ``days``).
 
+    The staged files are already laid out by day, so publishing copies them
+    without another shuffle.
+
     Days that the load leaves without rows are overwritten with an empty
     write, so they hold no rows afterwards.  Returns the days published.
     """
@@ -109,7 +112,7 @@ def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list
     todo = staged.days if days is None else [d for d in staged.days if d in set(days)]
     if todo:
         staged_rows = read_store(spark, staged.path, _STAGED_SCHEMA).where(F.col(DAY_KEY).isin(todo))
-        write_days(staged_rows.drop(_ORDINAL), store)
+        write_days(staged_rows.drop(_ORDINAL), store, rebalance=False)
         write_state(state_of_rows(staged_rows, _ORDINAL), store)
     for d in staged.emptied_days if days is None else [d for d in staged.emptied_days if d in set(days)]:
         empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)

@@ -58,10 +58,14 @@ def sessionize_located(located: DataFrame, gap_seconds: int = DEFAULT_GAP) -> Da
     return sess.select(*cols)
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Write rows into their day directories, replacing only the days present in ``rows``."""
+def write_days(rows: DataFrame, path: str, rebalance: bool = True) -> None:
+    """Write rows into their day directories, replacing only the days present in ``rows``.
+
+    ``rebalance=False`` skips the shuffle by day, for rows read from files
+    that are already laid out by day (publishing staged days).
+    """
     (
-        rows.hint("rebalance", DAY_KEY)
+        (rows.hint("rebalance", DAY_KEY) if rebalance else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", COMPRESSION)
