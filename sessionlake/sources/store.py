@@ -120,10 +120,14 @@ def resumable_write(
     decide whether to write and to build the day filter.  Sessions must have
     been computed over the whole batch before this call, so days written now
     and days stored earlier agree.  ``day_rows``, the same rows located on
-    their days but not sessionized, lets the day list skip the sessions.
+    their days but not sessionized, lets the day list skip the sessions.  On
+    a path that does not exist yet every day is pending, so the batch is
+    written whole and the written days are read from the directory listing.
     """
-    if fs.exists(spark, path):
-        require_store_schema(spark, path, batch_rows.schema)
+    if not fs.exists(spark, path):
+        write_days(batch_rows, path)
+        return WriteResult(day_dirs(spark, path))
+    require_store_schema(spark, path, batch_rows.schema)
     source = day_rows if day_rows is not None else batch_rows
     days = sorted(r[DAY_KEY] for r in pending_days(source, spark, path).select(DAY_KEY).collect())
     if not days:
