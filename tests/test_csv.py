@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sessionlake.sources import csv_exports as C
@@ -79,3 +83,26 @@ def test_csv_file_round_trip(spark, tmp_dir):
     inferred = C.read_csv_inferred(spark, path)
     assert inferred.count() == events.count()
     assert dict(inferred.dtypes)["product_id"] == "int"
+
+
+text_field = st.text(alphabet=st.sampled_from(list('ab ,"xé한') + [" "]), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(text_field, text_field, text_field), min_size=1, max_size=12))
+def test_quoted_text_fields_round_trip(spark, fields):
+    """Rows written by Python's csv module come back with the same text."""
+    lines = [HEADER]
+    for event_type, code, brand in fields:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(
+            ["2024-01-01 00:00:00", event_type, 1, 2, code, brand, "1.5", 3, "s"]
+        )
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame(
+        [("f.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string"
+    )
+    got = sorted((r.line_no, r.event_type, r.category_code, r.brand) for r in C.parse_exports(df).collect())
+    # An empty unquoted field reads as null; Python writes empty strings unquoted.
+    want = sorted((i + 2, a or None, b or None, c or None) for i, (a, b, c) in enumerate(fields))
+    assert got == want
