@@ -85,3 +85,21 @@ def test_session_state_gives_the_same_carry_as_the_history(spark, sf001, tmp_dir
             "user_id", F.expr("timestampadd(SECOND, unix_timestamp(last_time), TIMESTAMP_NTZ'1970-01-01')"), "sessions"
         )
         assert multiset(via_state.collect()) == multiset(via_rows.collect())
+
+
+def test_batch_store_continued_by_further_periods(spark, sf001, tmp_dir):
+    """A store created by the whole-batch plan keeps session state, and later
+    exports loaded on top of it give the same store as one full run."""
+    import uuid
+
+    from sessionlake.plans.batch import run_batch
+    from sessionlake.sources.store import day_dirs, state_path
+
+    ev = jobs.shop_events(spark, sf001)
+    first = ["events-2026-11.csv", "events-2026-12.csv"]
+    path = f"{tmp_dir}/store"
+    run_batch(spark, ev.where(F.col("export_file").isin(first)), path, f"t_{uuid.uuid4().hex[:8]}")
+    assert day_dirs(spark, state_path(path)) == day_dirs(spark, path)
+    for n in ["events-2026-12-resend.csv", "events-2027-01.csv"]:
+        incremental.load_export(spark, path, ev.where(F.col("export_file") == n), n)
+    assert multiset(read_store(spark, path).collect()) == multiset(stored_rows(ev).collect())
