@@ -85,8 +85,9 @@ def timeline_points(
     pts = pts.groupBy(_UN, _UK, time).agg(*aggs).withColumn(
         user, F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK))
     )
-    pts = pts.withColumn(_SEC, whole_seconds(time)).withColumn(
-        _BKT, F.floor(F.col(_SEC) / F.lit(bucket_seconds)).cast("long")
+    # Non-nullable keys (times are non-null here) let both uses of the points share one shuffle.
+    pts = pts.withColumn(_SEC, F.coalesce(whole_seconds(time), F.lit(0).cast("long"))).withColumn(
+        _BKT, F.coalesce(F.floor(F.col(_SEC) / F.lit(bucket_seconds)).cast("long"), F.lit(0).cast("long"))
     )
 
     w_in = Window.partitionBy(_UN, _UK, _BKT).orderBy(time)
