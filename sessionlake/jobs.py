@@ -230,13 +230,20 @@ def out_of_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- store and catalog -----------------------------------------------------
 
 
-def _fresh_store(spark: SparkSession, data_dir: str) -> str:
-    """Store all of shop_events under a new scratch path; returns the path."""
+def _fresh_store(spark: SparkSession, data_dir: str, with_state: bool = False) -> str:
+    """Store all of shop_events under a new scratch path; returns the path.
+
+    ``with_state`` also writes the per-day session state that later periods
+    continue from; stores built only to be reported on do without it.
+    """
     from sessionlake.sources import fs
-    from sessionlake.sources.store import stored_rows, write_days
+    from sessionlake.sources.store import stored_rows, write_days, write_events
 
     path = fs.scratch_path(spark, "store")
-    write_days(stored_rows(shop_events(spark, data_dir)), path)
+    if with_state:
+        write_events(shop_events(spark, data_dir), path)
+    else:
+        write_days(stored_rows(shop_events(spark, data_dir)), path)
     return path
 
 
@@ -244,7 +251,7 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sessionized events as Snappy Parquet day directories and read them back."""
     from sessionlake.sources.store import read_store
 
-    return read_store(spark, _fresh_store(spark, data_dir))
+    return read_store(spark, _fresh_store(spark, data_dir, with_state=True))
 
 
 def day_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,16 @@ def stored_rows(events: DataFrame, gap_seconds: int = DEFAULT_GAP, zone: str = K
     return sessionize_located(with_local_day(events.where(F.col("event_time").isNotNull()), zone), gap_seconds)
 
 
+def write_events(events: DataFrame, path: str, gap_seconds: int = DEFAULT_GAP, zone: str = KST) -> None:
+    """Store a whole batch of events: its day directories and their session
+    state, so that later periods can continue it without reading history."""
+    from sessionlake.operators.sessions import session_state
+
+    located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
+    write_days(sessionize_located(located, gap_seconds), path)
+    write_state(session_state(located, gap_seconds, zone), path)
+
+
 def sessionize_located(located: DataFrame, gap_seconds: int = DEFAULT_GAP) -> DataFrame:
     """Stored rows from events already located on their days."""
     sess = sessionize(located, gap_seconds)

@@ -126,3 +126,16 @@ def test_compaction_splits_a_large_day_by_size(spark, rows, tmp_dir):
     store.compact_days(spark, path, days=["20261203"], target_bytes=target)
     assert 1 < len(_files(path, "20261203")) <= -(-size // target)
     assert multiset(read_store(spark, path).collect()) == multiset(rows.collect())
+
+
+def test_write_events_keeps_session_state_for_every_day(spark, sf001, tmp_dir):
+    from sessionlake.operators.sessions import carryover_state
+    from sessionlake.sources.store import carry_before, day_dirs, state_path, write_events
+
+    path = f"{tmp_dir}/store"
+    write_events(jobs.shop_events(spark, sf001), path)
+    assert day_dirs(spark, state_path(path)) == day_dirs(spark, path)
+    sec = F.expr("timestampadd(SECOND, unix_timestamp(last_time), TIMESTAMP_NTZ'1970-01-01')")
+    via_state = carry_before(spark, path, "20261215").select("user_id", sec, "sessions")
+    via_rows = carryover_state(read_store(spark, path), "20261215").select("user_id", sec, "sessions")
+    assert multiset(via_state.collect()) == multiset(via_rows.collect())
