@@ -70,3 +70,13 @@ def test_iso_weeks_at_year_ends(spark):
         (2020, 1, 2),
         (2020, 53, 1),
     ]
+
+
+def test_new_york_fall_back_in_the_data_span(spark):
+    rows = [(1, ts("2026-11-01 05:59:59")), (1, ts("2026-11-01 06:00:00")), (1, ts("2026-11-01 03:59:59"))]
+    got = with_local_day(events(spark, rows), "America/New_York", local_col="t").orderBy("event_time").collect()
+    assert [(r.t, r.partition_date) for r in got] == [
+        (ts("2026-10-31 23:59:59"), "20261031"),
+        (ts("2026-11-01 01:59:59"), "20261101"),
+        (ts("2026-11-01 01:00:00"), "20261101"),
+    ]
