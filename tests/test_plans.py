@@ -56,3 +56,13 @@ def test_carry_reads_session_state_not_history(spark, tmp_dir):
     plan = _plan(carry_before(spark, path, "20240109"))
     assert "_session_state" in plan and "session_id" not in plan
     assert carry_before(spark, path, "20240109").where(F.col("user_id") == 1).first().sessions == 1
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from sessionlake.operators.joins import broadcast_if_small
+
+    big = spark.range(50)
+    assert broadcast_if_small(big, max_rows=10) is big
+    small = broadcast_if_small(spark.range(5), max_rows=10)
+    plan = spark.range(1000).join(small, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "BROADCAST" in plan.upper()
