@@ -89,3 +89,17 @@ def test_approximate_counts_within_five_percent(spark, sf001, name, exact):
             assert abs(r.approx_users - e.wau_user_id) <= 0.05 * e.wau_user_id
         else:
             assert abs(r.approx_sessions - e.wau_session_id) <= 0.05 * e.wau_session_id
+
+
+def test_export_counts_add_up_and_empty_exports_show_zeros(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from sessionlake.operators.exports import export_period_counts
+
+    ev = jobs.shop_events(spark, sf001).where(F.col("export_file") != "events-2026-12-resend.csv")
+    got = {r.file_name: r for r in export_period_counts(ev, jobs.read_table(spark, sf001, "export_files")).collect()}
+    assert len(got) == 4
+    empty = got["events-2026-12-resend.csv"]
+    assert (empty.rows, empty.null_time_rows, empty.before_period, empty.in_period, empty.after_period) == (0, 0, 0, 0, 0)
+    for r in got.values():
+        assert r.rows == r.null_time_rows + r.before_period + r.in_period + r.after_period
