@@ -80,3 +80,17 @@ def test_new_york_fall_back_in_the_data_span(spark):
         (ts("2026-11-01 01:59:59"), "20261101"),
         (ts("2026-11-01 01:00:00"), "20261101"),
     ]
+
+
+def test_weekly_retention_cohorts(spark):
+    from sessionlake.operators.activity import weekly_retention
+
+    rows = [
+        (1, ts("2024-01-01 00:00:00")),
+        (1, ts("2024-01-09 00:00:00")),
+        (1, ts("2024-01-10 00:00:00")),
+        (2, ts("2024-01-09 00:00:00")),
+        (None, ts("2024-01-02 00:00:00")),
+    ]
+    got = weekly_retention(with_local_day(events(spark, rows))).collect()
+    assert [tuple(r) for r in got] == [(2024, 1, 2024, 1, 1), (2024, 1, 2024, 2, 1), (2024, 2, 2024, 2, 1)]
