@@ -164,3 +164,17 @@ def test_hot_user_spans_many_buckets(spark):
     rows = [(7, base + dt.timedelta(seconds=s)) for s in range(0, 3 * 86400, 97)] * 3
     rows += [(8, base), (8, base + dt.timedelta(seconds=300))]
     assert spark_labels(spark, rows) == brute_force(rows)
+
+
+def test_session_length_buckets(spark):
+    from sessionlake.operators.activity import session_length_distribution
+    from sessionlake.operators.calendar import with_local_day
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(1, t0)]
+    rows += [(2, t0), (2, t0 + dt.timedelta(seconds=30))]
+    rows += [(3, t0), (3, t0 + dt.timedelta(seconds=200)), (3, t0 + dt.timedelta(seconds=450))]
+    rows += [(4, t0 + dt.timedelta(seconds=s)) for s in range(0, 4001, 200)]
+    summary = sessions.session_summary(with_local_day(sessions.sessionize(events(spark, rows))))
+    got = [tuple(r) for r in session_length_distribution(summary).collect()]
+    assert got == [(0, 1, 1), (1, 1, 2), (300, 1, 3), (3600, 1, 21)]
