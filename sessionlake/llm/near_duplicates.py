@@ -47,18 +47,23 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]
             yield chunk.start + k, np.unique(values[begin[k] : begin[k + 1]])
 
 
+def set_hash(values: np.ndarray) -> np.uint64:
+    """The name of a set, by which all documents that have it are one."""
+    return mix(np.array([mix(values).sum(dtype=U64)]) + U64(len(values)))[0]
+
+
 def _slots(values: np.ndarray) -> np.ndarray:
     return (values >> U64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _profiles(batches, size: int):
-    """For each document the size and a 128-bit name of its set; at a task's end its shingle counts."""
+    """For each document the size and the hash of its set; at a task's end its shingle counts."""
     counts, waiting, held = np.zeros(1 << SLOT_BITS, np.int64), [], 0
     for batch in batches:
-        n, names = np.zeros(batch.num_rows, np.int64), []
+        n, names = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, U64)
         for row, values in shingle_sets(batch.column(1), size):
             n[row] = len(values)
-            names.append(mix(values).sum(dtype=U64).tobytes() + mix(values ^ U64(0x5851F42D4C957F2D)).sum(dtype=U64).tobytes())
+            names[row] = set_hash(values)
             waiting.append(values)
             held += len(values)
             if held > 1 << SLOT_BITS:
@@ -66,16 +71,16 @@ def _profiles(batches, size: int):
                 waiting, held = [], 0
         none = pa.nulls(batch.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n), pa.array(names, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
-            ["id", "n", "name", "block", "counts"],
+            [batch.column(0), pa.array(n), as_long(names), none.cast(pa.int32()), none.cast(pa.binary())],
+            ["id", "n", "own", "block", "counts"],
         )
     if waiting:
         counts += np.bincount(_slots(np.concatenate(waiting)), minlength=len(counts))
     none = pa.nulls(BLOCKS)
     yield pa.RecordBatch.from_arrays(
-        [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(np.arange(BLOCKS, dtype=np.int32)),
+        [*3 * [none.cast(pa.int64())], pa.array(np.arange(BLOCKS, dtype=np.int32)),
          pa.array([x.astype(np.uint32).tobytes() for x in np.split(counts, BLOCKS)], pa.binary())],
-        ["id", "n", "name", "block", "counts"],
+        ["id", "n", "own", "block", "counts"],
     )
 
 
@@ -126,27 +131,28 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
     """Entries of the inverted lists: shingles of large sets, pairs of shingles of small ones."""
     counts = shared.value
     for batch in batches:
-        ids, keys, rows, parts = batch.column(0).to_numpy(zero_copy_only=False), [], [], []
-        for row, values in shingle_sets(batch.column(1), size):
+        keys, owners, parts = [], [], []
+        for _, values in shingle_sets(batch.column(0), size):
             n = len(values)
             if not n:
                 continue
+            name = set_hash(values)
             often = counts[_slots(values)]
             order = np.argsort((often.astype(U64) << U64(32)) | (values >> U64(32)), kind="stable")
             if n > threshold * boundary:
                 own = order[: prefix_length(n, threshold, 1)]
                 keys.append(values[own])
-                parts.append(mix(values[own] + ids[row].astype(U64)) % (often[own].astype(U64) // U64(LIST_PART) + U64(1)))
-                rows.append(np.full(len(own), row))
+                parts.append(mix(values[own] + name) % (often[own].astype(U64) // U64(LIST_PART) + U64(1)))
+                owners.append(np.full(len(own), name))
             if 1 < n <= boundary:
                 a, b = np.triu_indices(prefix_length(n, threshold, 2), 1)
                 keys.append(mix(values[order[a]] * U64(3) + mix(values[order[b]])))
                 parts.append(np.zeros(len(a), U64))
-                rows.append(np.full(len(a), row))
+                owners.append(np.full(len(a), name))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [as_long(np.concatenate(keys)), pa.array(np.concatenate(parts).astype(np.int64)), pa.array(ids[np.concatenate(rows)])],
-                ["key", "part", "id"],
+                [as_long(np.concatenate(keys)), pa.array(np.concatenate(parts).astype(np.int64)), as_long(np.concatenate(owners))],
+                ["key", "part", "own"],
             )
 
 
@@ -210,26 +216,23 @@ def near_duplicates(
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark, "near")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    profiles = scratch.store(texts.mapInArrow(partial(_profiles, size=size), "id long, n long, name binary, block int, counts binary"))
-    sets = profiles.where("block is null").select("id", "n", "name")
-    classes = sets.where("n > 0").groupBy("name").agg(F.min("id").alias("first"))
-    own = scratch.store(sets.where("n > 0").join(classes, "name").select("id", "first").distinct())
+    profiles = scratch.store(texts.mapInArrow(partial(_profiles, size=size), "id long, n long, own long, block int, counts binary"))
+    owners = profiles.where("block is null").select("id", "n", "own")
 
     counts = shingle_counts(profiles)
-    sizes = dict(sets.where(F.col("n").between(1, LARGEST_SMALL_SET)).groupBy("n").count().collect())
+    sizes = dict(owners.where(F.col("n").between(1, LARGEST_SMALL_SET)).groupBy("n").count().collect())
     shared = spark.sparkContext.broadcast(counts)
     job = partial(_postings, size=size, threshold=threshold, boundary=small_set_boundary(sizes, counts, threshold), shared=shared)
-    entries = texts.mapInArrow(job, "key long, part long, id long")
-    entries = entries.selectExpr("*", "min(id) over (partition by key, part) as lead", "max(id) over (partition by key, part) as last")
-    entries = entries.where("lead < last or part > 0").select("key", "id", "lead")
-    entries = scratch.store(entries)
-    # Documents with equal sets are one from here on: the smallest id stands for all.
-    lead = own.select(F.col("id").alias("lead"), F.col("first").alias("lead_first"))
-    lists = scratch.store(entries.join(own, "id").join(lead, "lead").select("key", F.col("first").alias("id"), F.col("lead_first").alias("lead")).distinct())
+    entries = texts.select("text").mapInArrow(job, "key long, part long, own long")
+    # From here on, the hash of a set stands for all documents that have it.
+    entries = entries.selectExpr("*", "min(own) over (partition by key, part) as lead", "max(own) over (partition by key, part) as last")
+    lists = scratch.store(entries.where("lead < last or part > 0").select("key", F.col("own").alias("id"), "lead").distinct())
 
     apart = lists.where("id <> lead")
-    ids = scratch.store(apart.select("id").unionAll(apart.select("lead")).distinct())
-    sets = scratch.store(texts.join(broadcast_small(ids), "id").dropDuplicates(["id"]).mapInArrow(partial(_sets, size=size), "id long, shingles binary"))
+    wanted = apart.select("id").unionAll(apart.select("lead")).distinct().withColumnRenamed("id", "own")
+    wanted = scratch.store(owners.join(wanted, "own").groupBy("own").agg(F.min("id").alias("id")))
+    chosen = texts.join(broadcast_small(wanted), "id").dropDuplicates(["own"]).select("own", "text")
+    sets = scratch.store(chosen.mapInArrow(partial(_sets, size=size), "id long, shingles binary"))
 
     similar = F.col("both") >= F.lit(threshold) * F.col("either") - 1e-9
     links, first_round, waiting = [], None, apart
@@ -260,11 +263,11 @@ def near_duplicates(
     found = scratch.store(compare(pairs, sets))
     roots = components(links.unionAll(found.where(similar).select("id", "other")), scratch)
 
-    result = profiles.where("block is null").join(own, "id", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
-    roots = roots.select(F.col("id").alias("first"), "component")
-    result = result.join(roots, "first", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
-    )
+    roots = roots.select(F.col("id").alias("own"), "component")
+    owners = owners.join(roots, "own", "left").withColumn("component", F.coalesce("component", "own"))
+    smallest = owners.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    result = owners.join(smallest, "component", "left")
+    result = result.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
     result = scratch.store(result)
     shared.destroy()
     scratch.clear(keep=1)
