@@ -23,11 +23,9 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from sessionlake.llm.scratch import Scratch, broadcast_small
 from sessionlake.llm.words import U64, as_long, chunks, find_words, mix, windows
@@ -156,25 +154,34 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
             )
 
 
-def _sets(batches, size: int):
+def _owned(batches, size: int):
+    """Texts that have the set they are wanted for; an id may stand on several rows."""
     for batch in batches:
-        sets = [values.tobytes() for _, values in shingle_sets(batch.column(1), size)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        names = np.array([set_hash(values) for _, values in shingle_sets(batch.column(2), size)], U64).view(np.int64)
+        yield pa.RecordBatch.from_arrays(batch.columns, ["id", "n", "text"]).filter(pa.array(names == batch.column(0).to_numpy()))
 
 
-@F.pandas_udf(LongType())
-def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Sizes of the intersections of two columns of shingle sets."""
-    sets = zip(a, b, strict=True)
-    return pd.Series([len(np.intersect1d(np.frombuffer(x, U64), np.frombuffer(y, U64), assume_unique=True)) for x, y in sets], dtype="int64")
+def _compared(batches, size: int):
+    """The common and the different shingles of two texts."""
+    for batch in batches:
+        sets = zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size), strict=True)
+        both, either = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        for (row, a), (_, b) in sets:
+            both[row] = len(np.intersect1d(a, b, assume_unique=True))
+            either[row] = len(a) + len(b) - both[row]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both), pa.array(either)], ["id", "other", "both", "either"])
+
 
+def compare(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Pairs (id, other) with the exact similarity of their sets, but for those whose sizes exclude a link.
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (id, other) with the exact similarity of their sets."""
-    size = lambda c: F.length(c) / 8
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("others")), "other")
-    both = both.select("id", "other", size("shingles").alias("n"), size("others").alias("m"), common_shingles("shingles", "others").alias("both"))
-    return both.select("id", "other", "both", (F.col("n") + F.col("m") - F.col("both")).cast("long").alias("either"))
+    Texts travel, not sets: they are less than half as large.
+    """
+    sizes = texts.select("id", "n")
+    pairs = pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("other"), F.col("n").alias("m")), "other")
+    pairs = pairs.where(F.least("n", "m") >= F.lit(threshold) * F.greatest("n", "m") - 1e-9).select("id", "other")
+    both = pairs.join(texts.select("id", "text"), "id").join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
+    return both.select("id", "other", "text", "other_text").mapInArrow(partial(_compared, size=size), "id long, other long, both long, either long")
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -230,18 +237,18 @@ def near_duplicates(
 
     apart = lists.where("id <> lead")
     wanted = apart.select("id").unionAll(apart.select("lead")).distinct().withColumnRenamed("id", "own")
-    wanted = scratch.store(owners.join(wanted, "own").groupBy("own").agg(F.min("id").alias("id")))
-    chosen = texts.join(broadcast_small(wanted), "id").dropDuplicates(["own"]).select("own", "text")
-    sets = scratch.store(chosen.mapInArrow(partial(_sets, size=size), "id long, shingles binary"))
+    wanted = scratch.store(owners.join(wanted, "own").groupBy("own", "n").agg(F.min("id").alias("id")))
+    chosen = texts.join(broadcast_small(wanted), "id").select("own", "n", "text")
+    chosen = scratch.store(chosen.mapInArrow(partial(_owned, size=size), "id long, n long, text string"))
 
     similar = F.col("both") >= F.lit(threshold) * F.col("either") - 1e-9
     links, first_round, waiting = [], None, apart
     for _ in range(LEADER_ROUNDS):
         pairs = waiting.select("id", F.col("lead").alias("other")).distinct()
-        found = scratch.store(compare(pairs, sets))
+        found = scratch.store(compare(pairs, chosen, size, threshold))
         first_round = first_round or found
         links.append(found.where(similar).select("id", "other"))
-        left = waiting.join(found.where(~similar).select("id", F.col("other").alias("lead")), ["id", "lead"]).select("key", "id")
+        left = waiting.join(links[-1].withColumnRenamed("other", "lead"), ["id", "lead"], "left_anti").select("key", "id")
         leads = left.groupBy("key").agg(F.min("id").alias("lead"))
         waiting = scratch.store(left.join(leads, "key").where("id <> lead"))
     links = links[0].unionAll(links[1])
@@ -249,7 +256,8 @@ def near_duplicates(
 
     # What is left: pairs of a list in different classes, whose distances to their leader allow a link.
     far = first_round.select("id", F.col("other").alias("lead"), (1 - F.col("both") / F.col("either")).alias("far"))
-    labelled = lists.join(far, ["id", "lead"], "left").join(roots, "id", "left").na.fill({"far": 0.0}).withColumn("component", F.coalesce("component", "id"))
+    labelled = lists.join(far, ["id", "lead"], "left").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = labelled.withColumn("far", F.when(F.col("id") == F.col("lead"), 0.0).otherwise(F.col("far")))
     lead_class = roots.select(F.col("id").alias("lead"), F.col("component").alias("lead_class"))
     labelled = scratch.store(labelled.join(lead_class, "lead", "left").withColumn("lead_class", F.coalesce("lead_class", "lead")))
     outside = labelled.where("component <> lead_class").select("key", "lead", "far", "id", "component")
@@ -257,10 +265,10 @@ def near_duplicates(
     pairs = outside.join(others, "key").where(
         (F.col("component") != F.col("component_2"))
         & (~F.col("outside_2") | (F.col("id") < F.col("other")))
-        & ((F.col("lead") != F.col("lead_2")) | (F.abs(F.col("far") - F.col("far_2")) <= 1 - threshold + 1e-9))
+        & ((F.col("lead") != F.col("lead_2")) | F.coalesce(F.abs(F.col("far") - F.col("far_2")) <= 1 - threshold + 1e-9, F.lit(True)))
     )
     pairs = pairs.where("other <> lead").select("id", "other").distinct()
-    found = scratch.store(compare(pairs, sets))
+    found = scratch.store(compare(pairs, chosen, size, threshold))
     roots = components(links.unionAll(found.where(similar).select("id", "other")), scratch)
 
     roots = roots.select(F.col("id").alias("own"), "component")
