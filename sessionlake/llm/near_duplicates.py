@@ -172,16 +172,20 @@ def _compared(batches, size: int):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both), pa.array(either)], ["id", "other", "both", "either"])
 
 
-def compare(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+def compare(pairs: DataFrame, texts: DataFrame, size: int, threshold: float, scratch: Scratch) -> DataFrame:
     """Pairs (id, other) with the exact similarity of their sets, but for those whose sizes exclude a link.
 
-    Texts travel, not sets: they are less than half as large.
+    Only texts of such pairs are shuffled; texts rather than sets, which are more than
+    twice as large.
     """
     sizes = texts.select("id", "n")
     pairs = pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("other"), F.col("n").alias("m")), "other")
     pairs = pairs.where(F.least("n", "m") >= F.lit(threshold) * F.greatest("n", "m") - 1e-9).select("id", "other")
-    both = pairs.join(texts.select("id", "text"), "id").join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-    return both.select("id", "other", "text", "other_text").mapInArrow(partial(_compared, size=size), "id long, other long, both long, either long")
+    pairs = broadcast_small(scratch.store(pairs.distinct()))
+    one = texts.select("id", "text").join(pairs, "id")
+    two = texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")).join(pairs, "other")
+    both = one.join(two.hint("merge"), ["id", "other"]).select("id", "other", "text", "other_text")
+    return scratch.store(both.mapInArrow(partial(_compared, size=size), "id long, other long, both long, either long"))
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -245,7 +249,7 @@ def near_duplicates(
     links, first_round, waiting = [], None, apart
     for _ in range(LEADER_ROUNDS):
         pairs = waiting.select("id", F.col("lead").alias("other")).distinct()
-        found = scratch.store(compare(pairs, chosen, size, threshold))
+        found = compare(pairs, chosen, size, threshold, scratch)
         first_round = first_round or found
         links.append(found.where(similar).select("id", "other"))
         left = waiting.join(links[-1].withColumnRenamed("other", "lead"), ["id", "lead"], "left_anti").select("key", "id")
@@ -268,7 +272,7 @@ def near_duplicates(
         & ((F.col("lead") != F.col("lead_2")) | F.coalesce(F.abs(F.col("far") - F.col("far_2")) <= 1 - threshold + 1e-9, F.lit(True)))
     )
     pairs = pairs.where("other <> lead").select("id", "other").distinct()
-    found = scratch.store(compare(pairs, chosen, size, threshold))
+    found = compare(pairs, chosen, size, threshold, scratch)
     roots = components(links.unionAll(found.where(similar).select("id", "other")), scratch)
 
     roots = roots.select(F.col("id").alias("own"), "component")
