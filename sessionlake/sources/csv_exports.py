@@ -33,7 +33,8 @@ EXPECTED_HEADER = "event_time,event_type,product_id,category_id,category_code,br
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 # One CSV field: a double-quoted field with "" escapes, or an unquoted field without commas or quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive, so that the length of a field costs no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _LINE_OK = "^" + _FIELD + "(?:," + _FIELD + "){" + str(len(RAW_COLUMNS) - 1) + "}$"
 # Each field preceded by a comma; lines are given a leading comma first so no match is empty.
 _FIELD_AT = r",(" + _FIELD + ")"
@@ -121,7 +122,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         body = body.withColumn(name, expr.cast(RAW_SCHEMA[name].dataType))
     typed_ok = F.lit(True)
     for name in ("event_time", "product_id", "category_id", "price", "user_id"):
-        typed_ok = typed_ok & (t[name].isNull() | F.col(name).isNotNull())
+        typed_ok = typed_ok & ((F.coalesce(t[name], F.lit("")) == "") | F.col(name).isNotNull())
     accepted = F.col("header_ok") & (F.col("kind") == "data") & F.col("__shape_ok") & typed_ok
     body = body.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
     return body.drop("__texts", "__shape_ok", *[f"__t_{n}" for n in RAW_COLUMNS])

@@ -106,3 +106,14 @@ def test_quoted_text_fields_round_trip(spark, fields):
     # An empty unquoted field reads as null; Python writes empty strings unquoted.
     want = sorted((i + 2, a or None, b or None, c or None) for i, (a, b, c) in enumerate(fields))
     assert got == want
+
+
+def test_long_quoted_fields_and_empty_quoted_numbers(spark):
+    brands = ["b" * 300_000, '""' * 100_000, "plain"]
+    rows = [("f.csv", 1, C.EXPECTED_HEADER)]
+    rows += [("f.csv", k, f'2026-11-01 00:00:00 UTC,view,"",2,,"{b}","",7,s') for k, b in enumerate(brands, 2)]
+    rows.append(("f.csv", 9, '2026-11-01 00:00:00 UTC,view,1,2,,"' + "x" * 100_000 + ",1,7,s"))
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.line_no: r for r in C.parse_exports(lines).collect()}
+    assert [got[k].brand for k in sorted(got)] == [b.replace('""', '"') for b in brands]
+    assert all(r.product_id is None and r.price is None for r in got.values())
