@@ -10,11 +10,14 @@ prefixes of that order:
 * large sets enter each shingle of their prefix into an inverted list.
 
 The boundary between both is the size at which the expected work is least.  A
-list's members are first compared with one leader each.  Members similar to it are
-settled: they are in its class.  Others are compared with members of other
-classes, unless the distances to their common leader already exclude a link.  So
-a family of thousands of copies costs one comparison for each copy, not for each
-pair, and yet no link between classes is missed.
+list's members are first compared with one leader each, and after that only with
+members of other classes.  So a family of thousands of copies costs one comparison
+for each copy, not for each pair, and yet no link between classes is missed.
+
+Before texts are compared, a sketch of each set tells most pairs apart.  It holds,
+for each of at least twice as many slots as the set has shingles, whether an odd
+number of them falls there.  Two sets differ by no fewer shingles than their
+sketches do by slots, so this excludes no link.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ SLOT_BITS = 21  # the table of shingle counts has this many bits of slots
 BLOCKS = 32
 LARGEST_SMALL_SET = 64
 LIST_PART = 100_000  # longer inverted lists are dealt over several tasks
-LEADER_ROUNDS = 2
+SKETCH_BITS = 1024  # of the smallest sketches
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -50,18 +53,33 @@ def set_hash(values: np.ndarray) -> np.uint64:
     return mix(np.array([mix(values).sum(dtype=U64)]) + U64(len(values)))[0]
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """For each slot, whether an odd number of the shingles falls there."""
+    bits = max(SKETCH_BITS, 1 << (2 * len(values) - 1).bit_length())
+    return np.packbits(np.bincount((values & U64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """By how many shingles the sets of two sketches differ at least."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _slots(values: np.ndarray) -> np.ndarray:
     return (values >> U64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _profiles(batches, size: int):
-    """For each document the size and the hash of its set; at a task's end its shingle counts."""
+    """For each document the size, the hash and the sketch of its set; at a task's end its shingle counts."""
     counts, waiting, held = np.zeros(1 << SLOT_BITS, np.int64), [], 0
     for batch in batches:
-        n, names = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, U64)
+        n, names, sketches = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, U64), []
         for row, values in shingle_sets(batch.column(1), size):
             n[row] = len(values)
             names[row] = set_hash(values)
+            sketches.append(sketch(values))
             waiting.append(values)
             held += len(values)
             if held > 1 << SLOT_BITS:
@@ -69,16 +87,16 @@ def _profiles(batches, size: int):
                 waiting, held = [], 0
         none = pa.nulls(batch.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n), as_long(names), none.cast(pa.int32()), none.cast(pa.binary())],
-            ["id", "n", "own", "block", "counts"],
+            [batch.column(0), pa.array(n), as_long(names), pa.array(sketches, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
+            ["id", "n", "own", "sketch", "block", "counts"],
         )
     if waiting:
         counts += np.bincount(_slots(np.concatenate(waiting)), minlength=len(counts))
     none = pa.nulls(BLOCKS)
     yield pa.RecordBatch.from_arrays(
-        [*3 * [none.cast(pa.int64())], pa.array(np.arange(BLOCKS, dtype=np.int32)),
+        [*3 * [none.cast(pa.int64())], none.cast(pa.binary()), pa.array(np.arange(BLOCKS, dtype=np.int32)),
          pa.array([x.astype(np.uint32).tobytes() for x in np.split(counts, BLOCKS)], pa.binary())],
-        ["id", "n", "own", "block", "counts"],
+        ["id", "n", "own", "sketch", "block", "counts"],
     )
 
 
@@ -140,7 +158,8 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
             if n > threshold * boundary:
                 own = order[: prefix_length(n, threshold, 1)]
                 keys.append(values[own])
-                parts.append(mix(values[own] + name) % (often[own].astype(U64) // U64(LIST_PART) + U64(1)))
+                tasks = often[own].astype(U64) // U64(LIST_PART) + U64(1)
+                parts.append(np.where(tasks > 1, mix(values[own] + name) % tasks + U64(1), U64(0)))
                 owners.append(np.full(len(own), name))
             if 1 < n <= boundary:
                 a, b = np.triu_indices(prefix_length(n, threshold, 2), 1)
@@ -157,8 +176,17 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
 def _owned(batches, size: int):
     """Texts that have the set they are wanted for; an id may stand on several rows."""
     for batch in batches:
-        names = np.array([set_hash(values) for _, values in shingle_sets(batch.column(2), size)], U64).view(np.int64)
-        yield pa.RecordBatch.from_arrays(batch.columns, ["id", "n", "text"]).filter(pa.array(names == batch.column(0).to_numpy()))
+        names = np.array([set_hash(values) for _, values in shingle_sets(batch.column(1), size)], U64).view(np.int64)
+        yield pa.RecordBatch.from_arrays(batch.columns, ["id", "text"]).filter(pa.array(names == batch.column(0).to_numpy()))
+
+
+def _close(batches, threshold: float):
+    """Pairs whose sketches allow a link, with the least difference of their sets."""
+    for batch in batches:
+        least = [least_difference(a, b) for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)]
+        # Sets of n shingles together link if they differ by at most (1 - t) / (1 + t) * n.
+        fits = np.array(least) <= (1 - threshold) / (1 + threshold) * batch.column(2).to_numpy() + 1e-6
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least, pa.int64())], ["id", "other", "least"]).filter(pa.array(fits))
 
 
 def _compared(batches, size: int):
@@ -172,20 +200,55 @@ def _compared(batches, size: int):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both), pa.array(either)], ["id", "other", "both", "either"])
 
 
-def compare(pairs: DataFrame, texts: DataFrame, size: int, threshold: float, scratch: Scratch) -> DataFrame:
-    """Pairs (id, other) with the exact similarity of their sets, but for those whose sizes exclude a link.
+def close_pairs(pairs: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Pairs (id, other) that may link by their sizes and sketches, with the least difference of their sets."""
+    sizes, sketches = sets.select("id", "n"), sets.select("id", "sketch")
+    pairs = pairs.distinct().join(sizes, "id").join(sizes.toDF("other", "m"), "other")
+    pairs = pairs.where(F.least("n", "m") >= F.lit(threshold) * F.greatest("n", "m") - 1e-9).select("id", "other", (F.col("n") + F.col("m")).alias("sum"))
+    pairs = pairs.join(sketches, "id").join(sketches.toDF("other", "other_sketch"), "other").select("id", "other", "sum", "sketch", "other_sketch")
+    return scratch.store(pairs.mapInArrow(partial(_close, threshold=threshold), "id long, other long, least long"))
+
+
+def compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, threshold: float, scratch: Scratch) -> DataFrame:
+    """Those of the stored ``pairs`` (id, other) that link, by their exact sets.
 
     Only texts of such pairs are shuffled; texts rather than sets, which are more than
     twice as large.
     """
-    sizes = texts.select("id", "n")
-    pairs = pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("other"), F.col("n").alias("m")), "other")
-    pairs = pairs.where(F.least("n", "m") >= F.lit(threshold) * F.greatest("n", "m") - 1e-9).select("id", "other")
-    pairs = broadcast_small(scratch.store(pairs.distinct()))
-    one = texts.select("id", "text").join(pairs, "id")
-    two = texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")).join(pairs, "other")
-    both = one.join(two.hint("merge"), ["id", "other"]).select("id", "other", "text", "other_text")
-    return scratch.store(both.mapInArrow(partial(_compared, size=size), "id long, other long, both long, either long"))
+    wanted = pairs.select("id").unionAll(pairs.select("other")).distinct()
+    wanted = scratch.store(sets.select("id", "doc").join(wanted, "id"))
+    owned = texts.withColumnRenamed("id", "doc").join(broadcast_small(wanted), "doc").select("id", "text")
+    owned = scratch.store(owned.mapInArrow(partial(_owned, size=size), "id long, text string").dropDuplicates(["id"]))
+    pairs = broadcast_small(pairs.select("id", "other"))
+    two = owned.toDF("other", "other_text").join(pairs, "other")
+    both = owned.join(pairs, "id").join(two.hint("merge"), ["id", "other"]).select("id", "other", "text", "other_text")
+    found = both.mapInArrow(partial(_compared, size=size), "id long, other long, both long, either long")
+    return scratch.store(found.where(F.col("both") >= F.lit(threshold) * F.col("either") - 1e-9).select("id", "other"))
+
+
+def between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``pairs`` of different classes, with the classes of both as ``a`` and ``b``."""
+    pairs = pairs.join(roots.toDF("id", "a"), "id", "left").join(roots.toDF("other", "b"), "other", "left")
+    return pairs.withColumn("a", F.coalesce("a", "id")).withColumn("b", F.coalesce("b", "other")).where("a <> b")
+
+
+def settle(close: DataFrame, links: DataFrame, roots: DataFrame, check, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Add to ``links`` what connects classes among ``close`` pairs, and find the classes anew.
+
+    The closest partner of each set is compared first, then the closest pair of each two
+    classes, and last every pair that is still between classes.
+    """
+    for group in (["id"], ["a", "b"], None):
+        waiting = between_classes(close, roots)
+        if group:
+            waiting = waiting.groupBy(*group).agg(F.min(F.struct("least", "id", "other")).alias("pair")).select("pair.id", "pair.other")
+        waiting = scratch.store(waiting.select("id", "other"))
+        if waiting.isEmpty():
+            break
+        close = close.join(waiting, ["id", "other"], "left_anti")
+        links = links.unionAll(check(waiting))
+        roots = components(links, scratch)
+    return links, roots
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -227,7 +290,7 @@ def near_duplicates(
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark, "near")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    profiles = scratch.store(texts.mapInArrow(partial(_profiles, size=size), "id long, n long, own long, block int, counts binary"))
+    profiles = scratch.store(texts.mapInArrow(partial(_profiles, size=size), "id long, n long, own long, sketch binary, block int, counts binary"))
     owners = profiles.where("block is null").select("id", "n", "own")
 
     counts = shingle_counts(profiles)
@@ -237,43 +300,27 @@ def near_duplicates(
     entries = texts.select("text").mapInArrow(job, "key long, part long, own long")
     # From here on, the hash of a set stands for all documents that have it.
     entries = entries.selectExpr("*", "min(own) over (partition by key, part) as lead", "max(own) over (partition by key, part) as last")
-    lists = scratch.store(entries.where("lead < last or part > 0").select("key", F.col("own").alias("id"), "lead").distinct())
-
-    apart = lists.where("id <> lead")
-    wanted = apart.select("id").unionAll(apart.select("lead")).distinct().withColumnRenamed("id", "own")
-    wanted = scratch.store(owners.join(wanted, "own").groupBy("own", "n").agg(F.min("id").alias("id")))
-    chosen = texts.join(broadcast_small(wanted), "id").select("own", "n", "text")
-    chosen = scratch.store(chosen.mapInArrow(partial(_owned, size=size), "id long, n long, text string"))
-
-    similar = F.col("both") >= F.lit(threshold) * F.col("either") - 1e-9
-    links, first_round, waiting = [], None, apart
-    for _ in range(LEADER_ROUNDS):
-        pairs = waiting.select("id", F.col("lead").alias("other")).distinct()
-        found = compare(pairs, chosen, size, threshold, scratch)
-        first_round = first_round or found
-        links.append(found.where(similar).select("id", "other"))
-        left = waiting.join(links[-1].withColumnRenamed("other", "lead"), ["id", "lead"], "left_anti").select("key", "id")
-        leads = left.groupBy("key").agg(F.min("id").alias("lead"))
-        waiting = scratch.store(left.join(leads, "key").where("id <> lead"))
-    links = links[0].unionAll(links[1])
-    roots = components(links, scratch)
-
-    # What is left: pairs of a list in different classes, whose distances to their leader allow a link.
-    far = first_round.select("id", F.col("other").alias("lead"), (1 - F.col("both") / F.col("either")).alias("far"))
-    labelled = lists.join(far, ["id", "lead"], "left").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    labelled = labelled.withColumn("far", F.when(F.col("id") == F.col("lead"), 0.0).otherwise(F.col("far")))
-    lead_class = roots.select(F.col("id").alias("lead"), F.col("component").alias("lead_class"))
-    labelled = scratch.store(labelled.join(lead_class, "lead", "left").withColumn("lead_class", F.coalesce("lead_class", "lead")))
-    outside = labelled.where("component <> lead_class").select("key", "lead", "far", "id", "component")
-    others = labelled.selectExpr("key", "lead as lead_2", "far as far_2", "id as other", "component as component_2", "component <> lead_class as outside_2")
-    pairs = outside.join(others, "key").where(
-        (F.col("component") != F.col("component_2"))
-        & (~F.col("outside_2") | (F.col("id") < F.col("other")))
-        & ((F.col("lead") != F.col("lead_2")) | F.coalesce(F.abs(F.col("far") - F.col("far_2")) <= 1 - threshold + 1e-9, F.lit(True)))
-    )
-    pairs = pairs.where("other <> lead").select("id", "other").distinct()
-    found = compare(pairs, chosen, size, threshold, scratch)
-    roots = components(links.unionAll(found.where(similar).select("id", "other")), scratch)
+    lists = scratch.store(entries.where("lead < last or part > 0").select("key", "part", F.col("own").alias("id"), "lead").distinct())
+    # A list dealt over several tasks has a leader in each; one of them leads the others.
+    heads = broadcast_small(scratch.store(lists.where("part > 0").groupBy("key").agg(F.min("lead").alias("head"))))
+    lists = lists.join(heads, "key", "left").withColumn("head", F.coalesce("head", "lead"))
+
+    sets = profiles.where("block is null").join(lists.select(F.col("id").alias("own")).distinct(), "own")
+    sets = scratch.store(sets.groupBy(F.col("own").alias("id"), "n").agg(F.min("id").alias("doc"), F.first("sketch").alias("sketch")))
+    check = partial(compare, sets=sets, texts=texts, size=size, threshold=threshold, scratch=scratch)
+    none = spark.createDataFrame([], "id long, other long")
+
+    led = lists.selectExpr("id", "lead as other").unionAll(lists.where("part > 0").selectExpr("lead", "head")).where("id <> other")
+    links, roots = settle(close_pairs(led, sets, threshold, scratch), none, none, check, scratch)
+
+    # What is left: pairs of a list in different classes, one of them not that of the leader.
+    labelled = lists.join(roots.toDF("id", "component"), "id", "left").join(roots.toDF("head", "head_class"), "head", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id")).withColumn("outside", F.col("component") != F.coalesce("head_class", "head"))
+    labelled = scratch.store(labelled.select("key", "id", "component", "outside"))
+    outside = labelled.where("outside").select("key", "id", "component")
+    others = labelled.selectExpr("key", "id as other", "component as component_2", "outside as outside_2")
+    pairs = outside.join(others, "key").where("component <> component_2 and (not outside_2 or id < other)").select("id", "other")
+    links, roots = settle(close_pairs(pairs, sets, threshold, scratch), links, roots, check, scratch)
 
     roots = roots.select(F.col("id").alias("own"), "component")
     owners = owners.join(roots, "own", "left").withColumn("component", F.coalesce("component", "own"))
