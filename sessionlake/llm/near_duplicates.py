@@ -37,6 +37,7 @@ SLOT_BITS = 21  # the table of shingle counts has this many bits of slots
 BLOCKS = 32
 LARGEST_SMALL_SET = 64
 LIST_PART = 100_000  # longer inverted lists are dealt over several tasks
+HELD = 1 << 18  # a task holds about so many shingles before it counts or sends them
 SKETCH_BITS = 1024  # of the smallest sketches
 
 
@@ -82,7 +83,7 @@ def _profiles(batches, size: int):
             sketches.append(sketch(values))
             waiting.append(values)
             held += len(values)
-            if held > 1 << SLOT_BITS:
+            if held > HELD:
                 counts += np.bincount(_slots(np.concatenate(waiting)), minlength=len(counts))
                 waiting, held = [], 0
         none = pa.nulls(batch.num_rows)
@@ -146,8 +147,15 @@ def small_set_boundary(sizes: dict[int, int], counts: np.ndarray, threshold: flo
 def _postings(batches, size: int, threshold: float, boundary: int, shared):
     """Entries of the inverted lists: shingles of large sets, pairs of shingles of small ones."""
     counts = shared.value
+    keys, owners, parts, held = [], [], [], 0
+
+    def batch_of_held() -> pa.RecordBatch:
+        columns = [as_long(np.concatenate(keys)), pa.array(np.concatenate(parts).astype(np.int64)), as_long(np.concatenate(owners))]
+        for column in (keys, parts, owners):
+            column.clear()
+        return pa.RecordBatch.from_arrays(columns, ["key", "part", "own"])
+
     for batch in batches:
-        keys, owners, parts = [], [], []
         for _, values in shingle_sets(batch.column(0), size):
             n = len(values)
             if not n:
@@ -157,20 +165,22 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
             order = np.argsort((often.astype(U64) << U64(32)) | (values >> U64(32)), kind="stable")
             if n > threshold * boundary:
                 own = order[: prefix_length(n, threshold, 1)]
-                keys.append(values[own])
                 tasks = often[own].astype(U64) // U64(LIST_PART) + U64(1)
+                keys.append(values[own])
                 parts.append(np.where(tasks > 1, mix(values[own] + name) % tasks + U64(1), U64(0)))
                 owners.append(np.full(len(own), name))
+                held += len(own)
             if 1 < n <= boundary:
                 a, b = np.triu_indices(prefix_length(n, threshold, 2), 1)
                 keys.append(mix(values[order[a]] * U64(3) + mix(values[order[b]])))
                 parts.append(np.zeros(len(a), U64))
                 owners.append(np.full(len(a), name))
-        if keys:
-            yield pa.RecordBatch.from_arrays(
-                [as_long(np.concatenate(keys)), pa.array(np.concatenate(parts).astype(np.int64)), as_long(np.concatenate(owners))],
-                ["key", "part", "own"],
-            )
+                held += len(a)
+            if held > HELD:
+                yield batch_of_held()
+                held = 0
+    if keys:
+        yield batch_of_held()
 
 
 def _owned(batches, size: int):
@@ -311,7 +321,7 @@ def near_duplicates(
     none = spark.createDataFrame([], "id long, other long")
 
     led = lists.selectExpr("id", "lead as other").unionAll(lists.where("part > 0").selectExpr("lead", "head")).where("id <> other")
-    links, roots = settle(close_pairs(led, sets, threshold, scratch), none, none, check, scratch)
+    links, roots = settle(close_pairs(led, sets, threshold, scratch), none, none.toDF("id", "component"), check, scratch)
 
     # What is left: pairs of a list in different classes, one of them not that of the leader.
     labelled = lists.join(roots.toDF("id", "component"), "id", "left").join(roots.toDF("head", "head_class"), "head", "left")
