@@ -22,15 +22,15 @@ seconds, so the work runs on those points rather than on the rows:
    ``(user, second)``; adaptive execution splits that join if one key is hot
    (or broadcasts the labels when they are small).
 
-:func:`event_gaps` needs the exact previous time, so it runs the same
-scheme on distinct exact times (:func:`timeline_points`).
+:func:`event_gaps` needs the exact previous time.  It looks for it within the
+event's own second, and else takes the last time of the previous second.
 
 No step puts a whole user, or all null-user rows, in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,115 +56,6 @@ def _user_key_columns(df: DataFrame, user: str) -> DataFrame:
     return df.withColumn(_UN, F.col(user).isNull()).withColumn(_UK, F.coalesce(F.col(user), fill))
 
 
-def timeline_points(
-    events: DataFrame,
-    gap_seconds: int = DEFAULT_GAP,
-    user: str = "user_id",
-    time: str = "event_time",
-    carry: DataFrame | None = None,
-    bucket_seconds: int = BUCKET_SECONDS,
-    extra_aggs: list[Column] | None = None,
-) -> DataFrame:
-    """One row per distinct ``(user, time)`` with its timeline position.
-
-    Columns: the user column, ``time``, ``prev_event_time`` (previous distinct
-    time of the timeline, or the carried last time), ``gap_seconds``,
-    ``starts_session`` (0/1), ``session_ordinal`` (from 1) and
-    ``rows`` (input rows at that point), plus the internal user-key columns
-    used for joining back.
-
-    ``carry`` optionally continues timelines from earlier history: one row per
-    user with ``last_time`` (the user's last earlier event) and ``sessions``
-    (the number of sessions already started).  Every point must be later than
-    the carried time of its user.
-    """
-    pts = events.where(F.col(time).isNotNull())
-    pts = _user_key_columns(pts, user)
-    aggs = [F.count(F.lit(1)).alias("rows")] + list(extra_aggs or [])
-    dtype = events.schema[user].dataType
-    pts = pts.groupBy(_UN, _UK, time).agg(*aggs).withColumn(
-        user, F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK))
-    )
-    # Non-nullable keys (times are non-null here) let both uses of the points share one shuffle.
-    pts = pts.withColumn(_SEC, F.coalesce(whole_seconds(time), F.lit(0).cast("long"))).withColumn(
-        _BKT, F.coalesce(F.floor(F.col(_SEC) / F.lit(bucket_seconds)).cast("long"), F.lit(0).cast("long"))
-    )
-
-    w_in = Window.partitionBy(_UN, _UK, _BKT).orderBy(time)
-    lprev = F.lag(F.col(time)).over(w_in)
-    pts = pts.withColumn("__sl_lprev", lprev).withColumn(
-        "__sl_lstart",
-        F.when(
-            F.col("__sl_lprev").isNotNull()
-            & ((F.col(_SEC) - whole_seconds("__sl_lprev")) >= F.lit(gap_seconds)),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
-    )
-    pts = pts.withColumn(
-        "__sl_lrank",
-        F.sum("__sl_lstart").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-
-    buckets = pts.groupBy(_UN, _UK, _BKT).agg(
-        F.min(time).alias("__sl_first"),
-        F.max(time).alias("__sl_last"),
-        F.sum("__sl_lstart").cast("long").alias("__sl_inner"),
-        F.lit(None).cast("long").alias("__sl_carry"),
-    )
-    if carry is not None:
-        c = _user_key_columns(carry, user).select(
-            _UN,
-            _UK,
-            F.lit(_CARRY_BUCKET).cast("long").alias(_BKT),
-            F.col("last_time").alias("__sl_first"),
-            F.col("last_time").alias("__sl_last"),
-            F.lit(0).cast("long").alias("__sl_inner"),
-            F.col("sessions").cast("long").alias("__sl_carry"),
-        )
-        buckets = buckets.unionByName(c)
-
-    w_b = Window.partitionBy(_UN, _UK).orderBy(_BKT)
-    buckets = (
-        buckets.withColumn("__sl_plast", F.lag("__sl_last").over(w_b))
-        .withColumn(
-            "__sl_fstart",
-            F.when(
-                F.col("__sl_plast").isNull()
-                | ((whole_seconds("__sl_first") - whole_seconds("__sl_plast")) >= F.lit(gap_seconds)),
-                F.lit(1),
-            ).otherwise(F.lit(0)),
-        )
-        .withColumn(
-            "__sl_starts",
-            F.coalesce(F.col("__sl_carry"), F.col("__sl_fstart") + F.col("__sl_inner")),
-        )
-        .withColumn(
-            "__sl_before",
-            F.coalesce(
-                F.sum("__sl_starts").over(w_b.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .where(F.col("__sl_carry").isNull())
-        .select(_UN, _UK, _BKT, "__sl_plast", "__sl_fstart", "__sl_before")
-    )
-
-    pts = pts.join(buckets, [_UN, _UK, _BKT], "inner")
-    first_in_bucket = F.col("__sl_lprev").isNull()
-    prev = F.when(first_in_bucket, F.col("__sl_plast")).otherwise(F.col("__sl_lprev"))
-    start = F.when(first_in_bucket, F.col("__sl_fstart")).otherwise(F.col("__sl_lstart"))
-    ordinal = F.col("__sl_before") + F.col("__sl_fstart") + F.col("__sl_lrank")
-    internal = {_SEC, _BKT, "__sl_lprev", "__sl_lstart", "__sl_lrank", "__sl_plast", "__sl_fstart", "__sl_before"}
-    keep = [c for c in pts.columns if c not in internal]
-    return pts.select(
-        *keep,
-        prev.alias("prev_event_time"),
-        (F.col(_SEC) - whole_seconds(prev)).cast("long").alias("gap_seconds"),
-        start.cast("int").alias("starts_session"),
-        ordinal.cast("long").alias("session_ordinal"),
-    )
-
-
 def second_labels(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP,
@@ -241,18 +132,6 @@ def _label_by_second(events: DataFrame, labels: DataFrame, user: str, time: str)
     return rows.join(labels, [_UN, _UK, _SEC], "inner").drop(_UN, _UK, _SEC)
 
 
-def _label_rows(
-    events: DataFrame,
-    labels: DataFrame,
-    user: str,
-    time: str,
-) -> DataFrame:
-    """Join per-point labels back onto the event rows (rows with null time are dropped)."""
-    rows = _user_key_columns(events.where(F.col(time).isNotNull()), user)
-    out = rows.join(labels, [_UN, _UK, time], "inner")
-    return out.drop(_UN, _UK)
-
-
 def sessionize(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP,
@@ -317,26 +196,40 @@ def session_ordinals(
 def event_gaps(
     events: DataFrame, gap_seconds: int = DEFAULT_GAP, user: str = "user_id", time: str = "event_time"
 ) -> DataFrame:
-    """Every row with a time plus ``prev_event_time``, ``gap_seconds`` and ``starts_session``.
+    """For every row with a time: its user and time, ``prev_event_time``, ``gap_seconds`` and ``starts_session``.
 
-    Among rows with equal user and time one is taken as first and gets the
-    gap to the previous distinct time; the others follow it with gap 0.  The
-    first row is chosen by a row identity assigned at scan time, so no group
-    of tied rows is ever sorted or collected in one task.
+    Of rows with equal user and time one comes first and has the gap to the
+    previous distinct time; the others follow it with gap 0.  Such rows do not
+    differ in any column returned, so each distinct time is repeated by its
+    number of rows, and no row needs an identity.
     """
-    rid = "__sl_rid"
-    tagged = events.where(F.col(time).isNotNull()).withColumn(rid, F.monotonically_increasing_id())
-    pts = timeline_points(tagged, gap_seconds, user, time, extra_aggs=[F.min(rid).alias("__sl_first_rid")])
-    labels = pts.select(
-        _UN, _UK, time, "__sl_first_rid", "prev_event_time", "gap_seconds", "starts_session"
-    )
-    out = _label_rows(tagged, labels, user, time)
-    first = F.col(rid) == F.col("__sl_first_rid")
-    return out.select(
-        *events.columns,
-        F.when(first, F.col("prev_event_time")).otherwise(F.col(time)).alias("prev_event_time"),
-        F.when(first, F.col("gap_seconds")).otherwise(F.lit(0).cast("long")).alias("gap_seconds"),
-        F.when(first, F.col("starts_session")).otherwise(F.lit(0)).cast("int").alias("starts_session"),
+    dtype = events.schema[user].dataType
+    pts = _user_key_columns(events.where(F.col(time).isNotNull()), user)
+    pts = pts.groupBy(_UN, _UK, F.col(time).alias("__sl_time")).agg(F.count(F.lit(1)).alias("__sl_rows"))
+    pts = pts.withColumn(_SEC, whole_seconds("__sl_time"))
+
+    seconds = pts.groupBy(_UN, _UK, _SEC).agg(F.max("__sl_time").alias("__sl_last"))
+    seconds = seconds.withColumn(_BKT, F.floor(F.col(_SEC) / F.lit(BUCKET_SECONDS)).cast("long"))
+    days = seconds.groupBy(_UN, _UK, _BKT).agg(F.max("__sl_last").alias("__sl_day_last"))
+    before_day = F.lag("__sl_day_last").over(Window.partitionBy(_UN, _UK).orderBy(_BKT))
+    days = days.select(_UN, _UK, _BKT, before_day.alias("__sl_before_day"))
+    before_second = F.lag("__sl_last").over(Window.partitionBy(_UN, _UK, _BKT).orderBy(_SEC))
+    seconds = seconds.withColumn("__sl_before", before_second).join(days, [_UN, _UK, _BKT])
+    seconds = seconds.select(_UN, _UK, _SEC, F.coalesce("__sl_before", "__sl_before_day").alias("__sl_before"))
+
+    within = F.lag("__sl_time").over(Window.partitionBy(_UN, _UK, _SEC).orderBy("__sl_time"))
+    pts = pts.withColumn("__sl_within", within).join(seconds, [_UN, _UK, _SEC])
+    pts = pts.withColumn("__sl_prev", F.coalesce("__sl_within", "__sl_before"))
+    pts = pts.withColumn("__sl_gap", (F.col(_SEC) - whole_seconds("__sl_prev")).cast("long"))
+    rows = pts.withColumn("__sl_nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__sl_rows"))))
+    first = F.col("__sl_nth") == 1
+    starts = F.col("__sl_gap").isNull() | (F.col("__sl_gap") >= F.lit(gap_seconds))
+    return rows.select(
+        F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK)).alias(user),
+        F.col("__sl_time").alias(time),
+        F.when(first, F.col("__sl_prev")).otherwise(F.col("__sl_time")).alias("prev_event_time"),
+        F.when(first, F.col("__sl_gap")).otherwise(F.lit(0).cast("long")).alias("gap_seconds"),
+        (first & starts).cast("int").alias("starts_session"),
     )
 
 

@@ -95,6 +95,14 @@ def test_gaps_and_ordinals(spark):
     assert [r.session_ordinal for r in ords.collect()] == [1, 2]
 
 
+def test_gaps_do_not_depend_on_the_layout_of_the_rows(spark):
+    rows = [(u, ts(t) if t else None) for u, t in EDGE_ROWS] * 3
+    ev = events(spark, rows)
+    want = sorted(map(str, sessions.event_gaps(ev.coalesce(1)).collect()))
+    assert len(want) == 36
+    assert sorted(map(str, sessions.event_gaps(ev.repartition(7)).collect())) == want
+
+
 def test_null_time_rows_are_left_out_and_returned(spark):
     rows = [(u, ts(t) if t else None) for u, t in EDGE_ROWS]
     ev = events(spark, rows)
