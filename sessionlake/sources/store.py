@@ -257,7 +257,9 @@ def check_store_schema(spark: SparkSession, path: str, expected: T.StructType =
 def require_store_schema(spark: SparkSession, path: str, rows_schema: T.StructType | None = None) -> None:
     """Refuse to add to a store whose files do not have the columns and types the job writes."""
     expected = stored_schema_for(rows_schema) if rows_schema is not None else STORED_SCHEMA
-    bad = [f"{n} {t}" for n, t, ok in _schema_matches(spark, path, expected) if not ok]
+    stored = _schema_matches(spark, path, expected)
+    bad = [f"{n} {t}" for n, t, ok in stored if not ok]
+    bad += [f"{n} is missing" for n in expected.names if n not in {name for name, _, _ in stored}]
     if bad:
         raise ValueError(f"store at {path} does not match the stored schema: {', '.join(bad)}")
 

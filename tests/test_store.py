@@ -117,6 +117,13 @@ def test_schema_check_refuses_renamed_column(spark, rows, tmp_dir):
         store.resumable_write(rows, spark, path)
 
 
+def test_a_store_that_lacks_a_column_is_refused(spark, rows, tmp_dir):
+    path = f"{tmp_dir}/store"
+    write_days(rows.drop("user_session"), path)
+    with pytest.raises(ValueError, match="user_session is missing"):
+        store.require_store_schema(spark, path)
+
+
 def test_compaction_splits_a_large_day_by_size(spark, rows, tmp_dir):
     path = f"{tmp_dir}/store"
     rows.repartition(12).write.partitionBy("partition_date").parquet(path)
