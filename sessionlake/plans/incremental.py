@@ -11,15 +11,14 @@ day from ``d0``, the earliest local day it touches, onward:
 2. Take the raw rows of days ``d0`` onward: the stored rows that the load
    does not replace, plus the load's own rows.
 3. Sessionize them, continuing each timeline from its carried state.
-4. Stage the new days under the checkpoint folder, then publish them with
-   dynamic partition overwrite.  Days before ``d0`` are never touched.
+4. Stage the new days in the store, then publish them with dynamic partition
+   overwrite.  Days before ``d0`` are never touched.
 
 Events have no key, so an export is identified by its ``export_file``:
 loading an export again *replaces* its earlier rows.  That makes a replay
 harmless and makes the store a function of the set of exports loaded, in any
-order.  A rerun after a publish that stopped partway reads the half-published
-store, removes the export's rows wherever they are and rebuilds the same days,
-so it completes the load without losing or doubling rows.
+order.  A load that stops before its stage is ready changes nothing; one that
+stops later is completed by whichever load comes next, before it reads the store.
 """
 
 from __future__ import annotations
@@ -28,31 +27,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, sessionize
-from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
-from sessionlake.sources import fs
+from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS
 from sessionlake.sources.store import (
-    STATE_SCHEMA,
-    day_dirs,
+    ORDINAL,
+    Stage,
     carry_before,
+    day_dirs,
+    finish_publishes,
+    publish_own,
     read_store,
     require_store_schema,
-    state_of_rows,
-    state_path,
-    write_days,
-    write_state,
-)
-
-
-# Staged rows keep their session ordinal, from which the session state is derived.
-_ORDINAL = "session_ordinal"
-_STAGED_SCHEMA = T.StructType(
-    [f for f in STORED_SCHEMA.fields if f.name != DAY_KEY]
-    + [T.StructField(_ORDINAL, T.LongType()), STORED_SCHEMA[DAY_KEY]]
+    stage_days,
 )
 
 
@@ -61,17 +50,6 @@ class LoadResult:
     first_day: str | None
     rewritten_days: list[str] = field(default_factory=list)
     emptied_days: list[str] = field(default_factory=list)
-    staged_at: str | None = None
-
-
-@dataclass
-class StagedTail:
-    """New content of the days from ``first_day`` on, staged and ready to publish."""
-
-    first_day: str | None
-    path: str | None
-    days: list[str]
-    emptied_days: list[str]
 
 
 def stage_tail(
@@ -81,45 +59,17 @@ def stage_tail(
     first_day: str,
     gap_seconds: int = DEFAULT_GAP,
     zone: str = KST,
-) -> StagedTail:
+) -> Stage:
     """Sessionize the raw rows of days ``first_day`` onward, continuing from the
-    stored history before it, and stage the result under the checkpoint folder.
+    stored history before it, and stage the result in the store.
 
     Staging cuts the lineage to the store that is about to be overwritten and
     makes the publish a plain copy of finished files.
     """
     carry = carry_before(spark, store, first_day)
     located = with_local_day(tail_raw.where(F.col("event_time").isNotNull()), zone)
-    rows = sessionize(located, gap_seconds, carry=carry, ordinal=_ORDINAL).select(*STORED_COLUMNS, _ORDINAL)
-    staging = fs.scratch_path(spark, "tail")
-    write_days(rows, staging)
-    new_days = day_dirs(spark, staging)
-    old_days = [d for d in day_dirs(spark, store) if d >= first_day]
-    return StagedTail(first_day, staging, new_days, sorted(set(old_days) - set(new_days)))
-
-
-def publish_tail(spark: SparkSession, store: str, staged: StagedTail, days: list[str] | None = None) -> list[str]:
-    """Replace store days by their staged content (all staged days, or ``days``).
-
-    The staged files are already laid out by day, so publishing copies them
-    without another shuffle.
-
-    Days that the load leaves without rows are overwritten with an empty
-    write, so they hold no rows afterwards.  Returns the days published.
-    """
-    if staged.path is None:
-        return []
-    todo = staged.days if days is None else [d for d in staged.days if d in set(days)]
-    if todo:
-        staged_rows = read_store(spark, staged.path, _STAGED_SCHEMA).where(F.col(DAY_KEY).isin(todo))
-        write_days(staged_rows.drop(_ORDINAL), store, rebalance=False)
-        write_state(state_of_rows(staged_rows, _ORDINAL), store)
-    for d in staged.emptied_days if days is None else [d for d in staged.emptied_days if d in set(days)]:
-        empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
-        empty.write.mode("overwrite").option("compression", "snappy").parquet(f"{store}/{DAY_KEY}={d}")
-        no_state = spark.createDataFrame([], STATE_SCHEMA).drop(DAY_KEY)
-        no_state.write.mode("overwrite").parquet(f"{state_path(store)}/{DAY_KEY}={d}")
-    return todo
+    rows = sessionize(located, gap_seconds, carry=carry, ordinal=ORDINAL).select(*STORED_COLUMNS, ORDINAL)
+    return stage_days(rows, store, replaced=[d for d in day_dirs(spark, store) if d >= first_day])
 
 
 def quarantine_null_times(rows: DataFrame, path: str, key: str) -> None:
@@ -141,9 +91,10 @@ def prepare_export_load(
     export_name: str,
     gap_seconds: int = DEFAULT_GAP,
     zone: str = KST,
-) -> StagedTail:
-    """Stage the store days that change when ``export_name`` is (re)loaded with ``export_rows``."""
-    if fs.exists(spark, store):
+) -> Stage | None:
+    """Stage the store days that change when ``export_name`` is (re)loaded with ``export_rows``; None if none do."""
+    finish_publishes(spark, store)
+    if day_dirs(spark, store):
         require_store_schema(spark, store)
     new = export_rows.where(F.col("event_time").isNotNull()).select(*EVENT_COLUMNS)
     new_located = with_local_day(new, zone)
@@ -153,7 +104,7 @@ def prepare_export_load(
     touched = new_located.select(DAY_KEY).unionByName(old.select(DAY_KEY))
     first_day = touched.agg(F.min(DAY_KEY)).first()[0]
     if first_day is None:
-        return StagedTail(None, None, [], [])
+        return None
     keep = stored.where((F.col(DAY_KEY) >= F.lit(first_day)) & ~mine).select(*EVENT_COLUMNS)
     tail_raw = keep.unionByName(new)
     return stage_tail(spark, store, tail_raw, first_day, gap_seconds, zone)
@@ -172,10 +123,10 @@ def load_export(
     if quarantine is not None:
         quarantine_null_times(export_rows, quarantine, export_name)
     staged = prepare_export_load(spark, store, export_rows, export_name, gap_seconds, zone)
-    published = publish_tail(spark, store, staged)
-    if staged.path is not None:
-        fs.remove_own(spark, staged.path, made_by_us=True)
-    return LoadResult(staged.first_day, published, staged.emptied_days, None)
+    if staged is None:
+        return LoadResult(None)
+    published = publish_own(spark, store, staged)
+    return LoadResult(min(staged.days + staged.emptied_days), published, staged.emptied_days)
 
 
 def load_exports_in_order(

@@ -33,6 +33,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty when it does not exist)."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    fs, p = _jvm_path(spark, path)
+    _, part = _jvm_path(spark, f"{path}.part")
+    out = fs.create(part, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(part, p):
+        raise OSError(f"could not write {path}")
+
+
 def dir_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     fs, p = _jvm_path(spark, path)

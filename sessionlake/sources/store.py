@@ -8,13 +8,22 @@ rebalanced by day before writing so each day ends in a few files instead of
 one file per upstream task; adaptive execution splits a very large day into
 several files and merges small days into one task.
 
+Replacing a day deletes its old files before the new ones move in, so a job that
+stops there would lose the day.  Rewrites of stored days therefore go through a
+stage: the new days are written under ``_publish`` in the store, recorded as
+ready, and only then copied over the old ones.  Whatever next changes the store
+first finishes a publish that was left ready (:func:`finish_publishes`).  One job
+at a time may change a store.
+
 Reads always pass the stored schema, so ``partition_date`` stays a string
 instead of being inferred as a number.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +48,13 @@ STATE_SCHEMA = T.StructType(
         T.StructField(DAY_KEY, T.StringType()),
     ]
 )
+PUBLISH_DIR = "_publish"
+# Staged rows may keep their session ordinal, from which the session state of their days follows.
+ORDINAL = "session_ordinal"
+STAGED_SCHEMA = T.StructType(
+    [f for f in STORED_SCHEMA.fields if f.name != DAY_KEY]
+    + [T.StructField(ORDINAL, T.LongType()), STORED_SCHEMA[DAY_KEY]]
+)
 # Target size of one compacted file.
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
@@ -131,10 +147,11 @@ def resumable_write(
     been computed over the whole batch before this call, so days written now
     and days stored earlier agree.  ``day_rows``, the same rows located on
     their days but not sessionized, lets the day list skip the sessions.  On
-    a path that does not exist yet every day is pending, so the batch is
+    a path without any day yet every day is pending, so the batch is
     written whole and the written days are read from the directory listing.
     """
-    if not fs.exists(spark, path):
+    finish_publishes(spark, path)
+    if not day_dirs(spark, path):
         write_days(batch_rows, path)
         return WriteResult(day_dirs(spark, path))
     require_store_schema(spark, path, batch_rows.schema)
@@ -216,10 +233,11 @@ def repair_days(source_rows: DataFrame, spark: SparkSession, path: str) -> DataF
     the repair; the audit holds one row per day, so it is collected and
     returned as a fixed frame that does not change when the store does.
     """
+    finish_publishes(spark, path)
     audit_rows = audit_days(source_rows, read_store(spark, path)).collect()
     bad = sorted(r[DAY_KEY] for r in audit_rows if r["status"] in ("missing", "mismatch"))
     if bad:
-        write_days(source_rows.where(F.col(DAY_KEY).isin(bad)), path)
+        publish_own(spark, path, stage_days(source_rows.where(F.col(DAY_KEY).isin(bad)), path))
     schema = T.StructType(
         [
             T.StructField(DAY_KEY, T.StringType()),
@@ -271,10 +289,11 @@ def compact_days(
     per day (128 MB by default).
 
     Rows are spread over each day's file count by a row hash, and the day
-    table that drives it holds one row per stored day.  Each day is replaced
-    by dynamic partition overwrite, so a reader sees it before or after its
-    rewrite, never half of it.  Returns the days rewritten.
+    table that drives it holds one row per stored day.  The new files are
+    staged before any day is replaced, so a stopped compaction loses nothing.
+    Returns the days rewritten.
     """
+    finish_publishes(spark, path)
     all_days = [d.split("=", 1)[1] for d in fs.list_dirs(spark, path) if d.startswith(DAY_KEY + "=")]
     todo = sorted(set(all_days) & set(days)) if days is not None else all_days
     if not todo:
@@ -290,16 +309,83 @@ def compact_days(
     )
     total = sum(n for _, n in plan)
     out = spread.repartition(total, DAY_KEY, "__slot").drop("__files", "__slot")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", COMPRESSION)
-        .partitionBy(DAY_KEY)
-        .parquet(path)
-    )
+    publish_own(spark, path, stage_days(out, path, rebalance=False))
+    return todo
+
+
+@dataclass
+class Stage:
+    """New content of some days of a store, complete and ready to publish."""
+
+    name: str
+    days: list[str]
+    emptied_days: list[str]
+    has_ordinal: bool
+
+
+def _stage_path(store: str, name: str) -> str:
+    return f"{store}/{PUBLISH_DIR}/{name}"
+
+
+def stage_days(rows: DataFrame, store: str, replaced: list[str] | None = None, rebalance: bool = True) -> Stage:
+    """Write ``rows`` beside the days of the store and record them as ready to publish.
+
+    Days in ``replaced`` that get no new rows will hold none afterwards.
+    """
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    path = _stage_path(store, name)
+    write_days(rows, path, rebalance)
+    days = day_dirs(spark, path)
+    stage = Stage(name, days, sorted(set(replaced or []) - set(days)), ORDINAL in rows.columns)
+    fs.write_text(spark, f"{path}.ready", json.dumps(asdict(stage)))
+    return stage
+
+
+def publish(spark: SparkSession, store: str, stage: Stage, days: list[str] | None = None) -> list[str]:
+    """Replace store days by their staged content (all staged days, or ``days``).
+
+    The staged files are laid out by day, so they are copied without another
+    shuffle.  Publishing again gives the same store.  Returns the days with rows.
+    """
+    wanted = set(stage.days + stage.emptied_days if days is None else days)
+    todo = [d for d in stage.days if d in wanted]
+    if todo:
+        schema = STAGED_SCHEMA if stage.has_ordinal else STORED_SCHEMA
+        rows = read_store(spark, _stage_path(store, stage.name), schema).where(F.col(DAY_KEY).isin(todo))
+        write_days(rows.drop(ORDINAL), store, rebalance=False)
+        if stage.has_ordinal:
+            write_state(state_of_rows(rows, ORDINAL), store)
+    for d in (d for d in stage.emptied_days if d in wanted):
+        empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
+        empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{store}/{DAY_KEY}={d}")
+        no_state = spark.createDataFrame([], STATE_SCHEMA).drop(DAY_KEY)
+        no_state.write.mode("overwrite").parquet(f"{state_path(store)}/{DAY_KEY}={d}")
     return todo
 
 
+def publish_own(spark: SparkSession, store: str, stage: Stage) -> list[str]:
+    """Publish a stage made in this run, then remove its record and its files."""
+    days = publish(spark, store, stage)
+    path = _stage_path(store, stage.name)
+    fs.remove_own(spark, f"{path}.ready", made_by_us=True)
+    fs.remove_own(spark, path, made_by_us=True)
+    return days
+
+
+def finish_publishes(spark: SparkSession, store: str) -> None:
+    """Complete what a stopped run had staged for the store but not fully published.
+
+    The files of that run are kept; a ``.done`` file beside them tells that they
+    are no longer needed.
+    """
+    names = fs.list_files(spark, f"{store}/{PUBLISH_DIR}")
+    for name in (n.removesuffix(".ready") for n in names if n.endswith(".ready")):
+        if f"{name}.done" not in names:
+            record = spark.read.text(f"{_stage_path(store, name)}.ready", wholetext=True).first()[0]
+            publish(spark, store, Stage(**json.loads(record)))
+            fs.write_text(spark, f"{_stage_path(store, name)}.done", "")
+
+
 def state_path(store: str) -> str:
     return f"{store}/{STATE_DIR}"
 

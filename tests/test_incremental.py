@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionlake import jobs
 from sessionlake.plans import incremental
+from sessionlake.schema import DAY_KEY, STORED_SCHEMA
+from sessionlake.sources import store
 from sessionlake.sources.store import read_store, stored_rows
 from tests.helpers import events, multiset, ts
 
@@ -49,11 +52,43 @@ def test_interrupted_publish_is_completed_by_a_rerun(spark, sf001, tmp_dir):
         incremental.load_export(spark, path, ev.where(F.col("export_file") == n), n)
     last = ev.where(F.col("export_file") == names[-1])
     staged = incremental.prepare_export_load(spark, path, last, names[-1])
-    incremental.publish_tail(spark, path, staged, days=staged.days[::2])
+    store.publish(spark, path, staged, days=staged.days[::2])
     incremental.load_export(spark, path, last, names[-1])
     assert multiset(read_store(spark, path).collect()) == multiset(stored_rows(ev).collect())
 
 
+@pytest.mark.parametrize("stop", ["day deleted", "between days", "before state"])
+def test_a_stopped_publish_is_completed_by_another_load(spark, tmp_dir, monkeypatch, stop):
+    def row(time, export):
+        return (ts(time), "view", 1, 2, None, None, 1.0, 1, "s", export)
+
+    ev = events(
+        spark,
+        [row("2024-01-01 00:00:00", "a"), row("2024-01-02 00:00:00", "a"), row("2024-01-01 06:00:00", "b")]
+        + [row("2024-01-02 06:00:00", "b"), row("2024-01-03 00:00:00", "c")],
+    )
+    path = f"{tmp_dir}/store"
+    incremental.load_export(spark, path, ev.where("export_file = 'a'"), "a")
+    b = ev.where("export_file = 'b'")
+    if stop == "before state":
+
+        def stopped(*args):
+            raise InterruptedError
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(store, "write_state", stopped)
+            incremental.load_export(spark, path, b, "b")
+    else:
+        staged = incremental.prepare_export_load(spark, path, b, "b")
+        if stop == "between days":
+            store.publish(spark, path, staged, days=["20240101"])
+        else:
+            nothing = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
+            nothing.write.mode("overwrite").parquet(f"{path}/{DAY_KEY}=20240101")
+    incremental.load_export(spark, path, ev.where("export_file = 'c'"), "c")
+    assert multiset(read_store(spark, path).collect()) == multiset(stored_rows(ev).collect())
+
+
 def test_a_day_emptied_by_a_reload_holds_no_rows(spark, tmp_dir):
     a = (ts("2024-01-01 00:00:00"), "view", 1, 2, None, None, 1.0, 1, "s", "a")
     b = (ts("2024-01-05 00:00:00"), "view", 1, 2, None, None, 1.0, 1, "s", "b")
