@@ -19,7 +19,7 @@ from sessionlake.llm.scratch import Scratch
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+(?<=[\w+-])@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?<=\b(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,200}+",
+    "secret": r"(?<=\b(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'=:]{6,200}+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\w])",

@@ -210,6 +210,14 @@ def test_surrogates(spark, docs, texts, empty):
     assert replace_entities(empty, "k").count() == 0
 
 
+def test_secrets_behind_words_in_any_case(spark):
+    # Credentials made up for the test.
+    secret = "9233A8EC55D14B0790FE"
+    rows = [(k, f"{word}{secret} end") for k, word in enumerate(['TOKEN = "', "Password: ", "API_KEY=", "secret: ", "Passwd='"])]
+    out = replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    assert [r.kinds for r in out] == [["secret"]] * len(rows) and not any(secret in r.text for r in out)
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(k, f"10.{k % 40}.{k // 40}.7") for k in range(1600)]
     texts = [r.text for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
