@@ -5,6 +5,7 @@ every document, and without the key nobody can go back.  Digits replace digits a
 letters letters, and punctuation stays; addresses keep a valid form, and names keep
 their gender, script and number of words.  Surrogates that two entities share, or
 that are themselves an entity of the texts, are drawn again until all are distinct.
+They grow with the draws, so that a format with few values never runs out of them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ PATTERNS = {
 DETECT = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Syllables of invented names, and their endings, by script.
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va ke pi do la mi".split(), "cyrillic": "ба де фи го лу ма не ри со ту ва ке пи до ла ми".split()}
+SAME_LENGTH = 3  # draws after which surrogates other than names grow
 ENDINGS = {("latin", "man"): "n", ("latin", "woman"): "na", ("cyrillic", "man"): "н", ("cyrillic", "woman"): "на"}
 
 
@@ -68,31 +70,39 @@ def _like(value: Column, code: Column, fixed: int = 0) -> Column:
     return F.aggregate(F.split(value, ""), start, step, lambda state: state["out"])
 
 
-def _name(value: Column, code: Column, gender: str, script: str) -> Column:
+def _name(value: Column, code: Column, attempt: Column, gender: str, script: str) -> Column:
     syllables = F.array(*map(F.lit, SYLLABLES[script]))
-    part = lambda at: F.element_at(syllables, 1 + F.conv(F.substring(code, at, 1), 16, 10).cast("int"))
-    first = F.initcap(F.concat(*[part(k) for k in (1, 2, 3, 4)], F.lit(ENDINGS[script, gender])))
+    syllable = lambda digit: F.element_at(syllables, 1 + F.conv(digit, 16, 10).cast("int"))
+    part = lambda at: syllable(F.substring(code, at, 1))
+    more = F.array_join(F.transform(F.split(F.right(code, attempt), ""), lambda c: F.when(c == "", "").otherwise(syllable(c))), "")
+    first = F.initcap(F.concat(*[part(k) for k in (1, 2, 3, 4)], more, F.lit(ENDINGS[script, gender])))
     return F.when(value.contains(" "), F.concat(first, F.lit(" "), F.initcap(F.concat(*[part(k) for k in range(5, 10)])))).otherwise(first)
 
 
-def surrogate(kind: Column, value: Column, code: Column) -> Column:
-    """The surrogate of one mention; ``code`` is the entity's 64 hexadecimal digits."""
+def surrogate(kind: Column, value: Column, code: Column, attempt: Column) -> Column:
+    """The surrogate of one mention; ``code`` is the entity's 64 hexadecimal digits in this attempt."""
     octet = lambda at: F.conv(F.substring(code, at, 2), 16, 10)
-    out = F.when(kind == "email", F.concat(_like(F.substring_index(value, "@", 1), code), F.lit("."), F.substring(_letters(code), 40, 6), F.lit("@example.org")))
-    out = out.when(kind == "ip", F.concat_ws(".", F.lit("10"), octet(1), octet(3), octet(5)))
-    out = out.when(kind == "phone", _like(value, code, 1)).when(kind == "card", _like(value, code, 1)).when(kind == "key", _like(value, code, 4)).when(kind == "iban", _like(value, code, 2))
+    more = F.greatest(attempt - SAME_LENGTH, F.lit(0))
+    letters, digits = F.right(_letters(code), more), F.right(F.translate(code, "abcdef", "012345"), more)
+    out = F.when(kind == "email", F.concat(_like(F.substring_index(value, "@", 1), code), F.lit("."), F.substring(_letters(code), 40, 6), letters, F.lit("@example.org")))
+    # Private addresses, then those of the reserved range from 240 on.
+    first = F.when(more == 0, "10").otherwise((F.conv(F.substring(code, 7, 1), 16, 10).cast("int") + 240).cast("string"))
+    out = out.when(kind == "ip", F.concat_ws(".", first, octet(1), octet(3), octet(5)))
+    out = out.when(kind.isin("phone", "card"), F.concat(_like(value, code, 1), digits)).when(kind == "ssn", F.concat(_like(value, code), digits))
+    out = out.when(kind == "key", F.concat(_like(value, code, 4), F.upper(letters))).when(kind == "iban", F.concat(_like(value, code, 2), digits))
     for gender in ("man", "woman"):
         cyrillic = value.rlike(r"^\p{IsCyrillic}")
-        out = out.when((kind == gender) & cyrillic, _name(value, code, gender, "cyrillic")).when(kind == gender, _name(value, code, gender, "latin"))
-    return out.otherwise(_like(value, code))
+        out = out.when((kind == gender) & cyrillic, _name(value, code, attempt, gender, "cyrillic")).when(kind == gender, _name(value, code, attempt, gender, "latin"))
+    # A secret of punctuation alone has nothing that could change alike.
+    return out.when(value.rlike(r"[\p{L}\d]"), F.concat(_like(value, code), letters)).otherwise(F.substring(_letters(code), 1, 12))
 
 
 def assign_codes(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """Codes for entities (kind, entity) under which no two surrogates are equal."""
+    """Codes and attempts for entities (kind, entity) under which no two surrogates are equal."""
     open_, done = entities.withColumn("attempt", F.lit(0)), None
     while True:
         code = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "entity", "attempt"), 256)
-        drawn = open_.withColumn("code", code).withColumn("new", canonical(F.col("kind"), surrogate(F.col("kind"), F.col("entity"), F.col("code"))))
+        drawn = open_.withColumn("code", code).withColumn("new", canonical(F.col("kind"), surrogate(F.col("kind"), F.col("entity"), F.col("code"), F.col("attempt"))))
         drawn = drawn.withColumn("settled", F.lit(False))
         rows = drawn if done is None else drawn.unionByName(done.withColumn("settled", F.lit(True)))
         order = Window.partitionBy("kind", "new").orderBy(F.desc("settled"), "entity")
@@ -102,7 +112,7 @@ def assign_codes(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         done = rows.where("good").select("kind", "entity", "attempt", "code", "new")
         open_ = rows.where("not good").select("kind", "entity", (F.col("attempt") + 1).alias("attempt"))
         if open_.isEmpty():
-            return done.select("kind", "entity", "code")
+            return done.select("kind", "entity", "code", "attempt")
 
 
 def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +136,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     found = found.select("name", "at", F.col("x.values").alias("value"), kind.alias("kind")).withColumn("entity", canonical(F.col("kind"), F.col("value")))
     found = scratch.store(found.distinct())
     codes = assign_codes(scratch.store(found.select("kind", "entity").distinct()), key, scratch)
-    new = found.join(codes, ["kind", "entity"]).select("name", "at", "kind", surrogate(F.col("kind"), F.col("value"), F.col("code")).alias("new"))
+    new = found.join(codes, ["kind", "entity"]).select("name", "at", "kind", surrogate(F.col("kind"), F.col("value"), F.col("code"), F.col("attempt")).alias("new"))
     new = scratch.store(new.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("at", "new", "kind"))).alias("new")))
     scratch.clear(keep=1)
     changed = F.array_join(F.flatten(F.zip_with(gaps, F.col("new.new"), lambda gap, x: F.array(gap, F.coalesce(x, F.lit(""))))), "")

@@ -15,7 +15,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlake.llm import decontaminate, jobs, language_model, near_duplicates, repeated_passages
+from sessionlake.llm import decontaminate, jobs, language_model, near_duplicates, repeated_passages, surrogates
 from sessionlake.llm.archives import read_archives, write_archives
 from sessionlake.llm.decontaminate import find_passages
 from sessionlake.llm.exact_duplicates import exact_duplicates
@@ -224,6 +224,16 @@ def test_surrogates_stay_distinct(spark):
     assert len(set(texts)) == len(rows) and not {t for _, t in rows} & set(texts)
 
 
+def test_surrogates_outnumber_short_formats(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "de"] * 8)
+    # Names and secrets made up for the test; four of two syllables make 16 names.
+    rows = [(k, f"Herr K{chr(97 + k % 26)}{chr(97 + k // 26)}r!") for k in range(60)] + [(60, "password: ********"), (61, "password: #-#-#-#-")]
+    rows += [(100 + k, f"token={k}-----") for k in range(10)]
+    out = {r.doc_id: r.text for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    assert len(set(out.values())) == len(rows) and not {t for _, t in rows} & set(out.values())
+    assert all(re.fullmatch(r"Herr (Ba|De)(ba|de)+n!", out[k]) for k in range(60))
+
+
 def test_token_counts_equal_the_library(spark, docs, texts, empty):
     import sentencepiece
 
