@@ -66,11 +66,15 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, source_weights(docs), share=1.5, most=2.0).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def toxic_rows(docs: DataFrame, labels: DataFrame, row_col: str = "doc_id") -> DataFrame:
+    """Scores and verdicts of ``docs``, learned from the labels outside the held-out fifth."""
+    scores = score_toxicity(docs, labels.where(~in_fold("doc_id", 5, 0)), row_col=row_col)
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores of ``docs``, learned from the labels outside the held-out fifth."""
-    scores = score_toxicity(docs, labels.where(~in_fold("doc_id", 5, 0)))
-    verdict = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scores.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", verdict, "n_plain", "n_misspelled", "n_quoted")
+    """Scores and verdicts by document, and whether its label was held out."""
+    return toxic_rows(docs, labels).select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", "predicted", "n_plain", "n_misspelled", "n_quoted")
 
 
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,7 +196,9 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", row_col: str | None = None
+) -> DataFrame:
     """How likely each document is toxic, learning from the labelled ones in ``labels``.
 
     ``labels`` (id, 0 or 1) holds only rows to learn from; at most ``SAMPLE`` documents of
@@ -204,7 +206,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     enters the score.
 
     Returns one row for each row of ``docs``: id, score (0 to 1), n_plain, n_misspelled and
-    n_quoted (terms found).  Null and empty texts score as texts without terms.  Without
+    n_quoted (terms found).  With ``row_col``, that column names the rows instead of the id,
+    which then only finds the labels.  Null and empty texts score as texts without terms.  Without
     toxic examples no document is toxic.
     """
     spark = docs.sparkSession
@@ -229,4 +232,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     table = np.array(rows, dtype=float).reshape(-1, 4)
     weights = fit_weights(table[:, 1:], table[:, 0])
     sample.unpersist()
-    return run(texts, "id", fuzzy, weights).withColumnRenamed("id", id_col)
+    named = row_col or id_col
+    return run(docs.select(F.col(named).alias("id"), F.col(text_col).alias("text")), "id", fuzzy, weights).withColumnRenamed("id", named)
