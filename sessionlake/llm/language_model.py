@@ -2,7 +2,9 @@
 
 A count is stored as a level on a logarithmic scale: the filter holds the n-gram
 together with every level up to its own.  A reader asks for one level after the other
-until the filter says no.  The filter has a bounded size, so every task can hold it.
+until the filter says no.  It has the same number of bits for each entry at any size.
+A large filter is cut by n-gram hash into parts that every task can hold; the texts meet
+one part after the other, and each adds what its n-grams change in a text's score.
 
 The model has single words and pairs of frequent words.  A pair's probability is its
 discounted share of the first word's occurrences; what the discounts leave goes to all
@@ -11,6 +13,7 @@ other words in proportion to their own probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,7 +31,7 @@ HEAD_WORDS = 1_000_000  # most words whose exact counts are sent to every task
 HELD = 1_500_000  # n-grams that a task gathers before it hands them on
 BLOCKS = 256
 PROBES = 6
-FILTER_BITS = 1 << 29  # largest filter: 64 MB
+FILTER_BITS = 1 << 29  # largest part of the filter: 64 MB
 DISCOUNT = 0.6
 
 
@@ -99,19 +102,25 @@ def _counted(batches, frequent: np.ndarray | None):
 
 
 class Filter(NamedTuple):
-    """A Bloom filter in blocks; an n-gram's first byte names its block."""
+    """Blocks of a Bloom filter from ``low`` on; an n-gram's first byte names its block."""
 
     bits: np.ndarray
     size: int
+    low: int
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the n-grams belong to these blocks."""
+        block = (grams >> U64(56)).astype(np.int64) - self.low
+        return (block >= 0) & (block < len(self.bits) * 8 // self.size)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The counts that the filter holds for these n-grams, in the middle of their level."""
-        level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+        """The counts that the filter holds for these n-grams, in the middle of their level; 0 for those of other blocks."""
+        level, left = np.zeros(len(grams), np.int64), np.flatnonzero(self.holds(grams))
         for k in range(1, len(LEVELS)):
             if not len(left):
                 break
             at = _places(grams[left], np.full(len(left), k), self.size)
-            base = (grams[left] >> U64(56)).astype(np.int64) * self.size
+            base = ((grams[left] >> U64(56)).astype(np.int64) - self.low) * self.size
             known = np.ones(len(left), dtype=bool)
             for probe in at:
                 bit = base + probe
@@ -144,16 +153,19 @@ def _filled(batches, size: int):
     yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array(packed, pa.binary())], ["block", "bits"])
 
 
-def build_filter(grams: DataFrame) -> Filter:
-    """The filter of all n-grams (gram, n), with about 10 bits for each level of each."""
+def build_filters(grams: DataFrame) -> Iterator[Filter]:
+    """The parts of the filter of all n-grams (gram, n), with about 10 bits for each level of each."""
     limits = F.array(*[F.lit(int(x)) for x in LEVELS])
     entries = grams.agg(F.sum(F.size(F.filter(limits, lambda x: x <= F.col("n"))))).first()[0] or 1
-    size = max(64, min(FILTER_BITS, 10 * entries) // BLOCKS // 8 * 8)
-    dealt = grams.select("gram", "n", F.shiftrightunsigned("gram", 56).alias("block")).repartition(BLOCKS // 4, "block")
-    bits = np.zeros((BLOCKS, size // 8), np.uint8)
-    for block, part in dealt.select("gram", "n").mapInArrow(partial(_filled, size=size), "block int, bits binary").collect():
-        bits[block] = np.frombuffer(part, np.uint8)
-    return Filter(bits.reshape(-1), size)
+    size = max(64, 10 * entries // BLOCKS // 8 * 8)
+    many = min(BLOCKS, max(1, FILTER_BITS // size))
+    dealt = grams.select("gram", "n", F.shiftrightunsigned("gram", 56).alias("block"))
+    for low in range(0, BLOCKS, many):
+        own = dealt.where(F.col("block").between(low, low + many - 1)).repartition(BLOCKS // 4, "block")
+        bits = np.zeros((min(many, BLOCKS - low), size // 8), np.uint8)
+        for block, part in own.select("gram", "n").mapInArrow(partial(_filled, size=size), "block int, bits binary").collect():
+            bits[block - low] = np.frombuffer(part, np.uint8)
+        yield Filter(bits.reshape(-1), size, low)
 
 
 class Model(NamedTuple):
@@ -171,21 +183,41 @@ def pair_grams(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(hashes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log10 probability of each token, and exact counts of the distinct ones (-1: not in the head) by token."""
+    """What this part of the filter adds to the log10 probability of each token, and exact counts by token (-1: not in the head).
+
+    The part with a word adds its probability without a pair; the part with its pair adds
+    the difference.  That takes no other part, for words in pairs have known counts.
+    """
     first, second, which = _pairs(hashes, model.frequent)
     distinct = np.zeros(which.max() + 1, U64)
     distinct[which] = hashes
-    p = ((model.filter.counts(distinct) + 1) / model.total)[which]
+    n, known = model.filter.counts(distinct), _position(distinct, model.frequent)
+    n[known >= 0] = MIDDLE[np.searchsorted(LEVELS, model.often[known[known >= 0]], "right")]
+    p = ((n + 1) / model.total)[which]
     after = first >= 0
     p[after] *= model.spread[first[after]]
+    alone = np.log10(np.minimum(p, 1))
+    logs = np.where(model.filter.holds(distinct)[which], alone, 0.0)
     both = np.flatnonzero(after & (second >= 0))
     keys, own = np.unique(first[both] * PAIR_WORDS + second[both], return_inverse=True)
     n = model.filter.counts(pair_grams(keys // PAIR_WORDS, keys % PAIR_WORDS))[own]
     seen = n > 1
-    p[both[seen]] = (n[seen] - DISCOUNT) / model.often[first[both[seen]]]
+    paired = both[seen]
+    logs[paired] += np.log10(np.minimum((n[seen] - DISCOUNT) / model.often[first[paired]], 1)) - alone[paired]
     place = _position(distinct, model.head)
     exact = np.where(place >= 0, model.exact[place], -1) if len(model.exact) else place
-    return np.log10(np.minimum(p, 1)), exact[which], which
+    return logs, exact[which], which
+
+
+def _added(batches, shared):
+    """The rows with what one part of the filter adds to their scores."""
+    for batch in batches:
+        score = batch.column(3).to_numpy().copy()
+        for chunk in chunks(batch.column(2)):
+            hashes, first = tokens(chunk)
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            score[chunk.start : chunk.stop] += np.bincount(text, log_probabilities(hashes, shared.value)[0], len(first) - 1)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(score)], batch.schema.names)
 
 
 def _scored(batches, shared):
@@ -195,7 +227,8 @@ def _scored(batches, shared):
     model, row = shared.value, TaskContext.get().partitionId() << 40
     names = ["row", "id", "held_out", "n_tokens", "n_known", "log_counts", "score", "word"]
     for batch in batches:
-        n, known, logs, score = (np.zeros(batch.num_rows, t) for t in (np.int64, np.int64, float, float))
+        n, known, logs = (np.zeros(batch.num_rows, t) for t in (np.int64, np.int64, float))
+        score = batch.column(3).to_numpy().copy()
         rows, missing = row + np.arange(batch.num_rows), []
         for chunk in chunks(batch.column(2)):
             hashes, first = tokens(chunk)
@@ -205,7 +238,7 @@ def _scored(batches, shared):
             n[at] = np.diff(first)
             known[at] = np.bincount(text, exact > 0, many)
             logs[at] = np.bincount(text, np.log10(np.maximum(exact, 0) + 1), many)
-            score[at] = np.bincount(text, p, many)
+            score[at] += np.bincount(text, p, many)
             rare = exact < 0
             missing.append((rows[text[rare] + chunk.start], hashes[rare]))
         row += batch.num_rows
@@ -252,7 +285,17 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             keys = b.column(0).to_numpy()
             yield pa.RecordBatch.from_arrays([as_long(pair_grams(keys // PAIR_WORDS, keys % PAIR_WORDS)), b.column(1)], ["gram", "n"])
 
-    held = build_filter(words.unionAll(pairs.mapInArrow(named, "gram long, n long")))
+    # All parts of the filter but the last add to the scores here.
+    kind = dict(rows.dtypes)["id"]
+    rows, texts, none = rows.withColumn("score", F.lit(0.0)), Scratch(spark, "texts"), np.zeros(0, U64)
+    held = None
+    for part in build_filters(words.unionAll(pairs.mapInArrow(named, "gram long, n long"))):
+        if held is not None:
+            shared = spark.sparkContext.broadcast(Model(held, frequent, spread, often, size, none, none))
+            rows = texts.store(rows.mapInArrow(partial(_added, shared=shared), f"id {kind}, held_out boolean, text string, score double"))
+            texts.clear(keep=1)
+            shared.destroy()
+        held = part
 
     # Exact counts of the most frequent words go to the tasks; the others are joined.
     sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().orderBy(F.desc("k")).collect()
@@ -262,9 +305,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     head, exact = table.column("gram").to_numpy().view(U64), table.column("n").to_numpy()
     order = np.argsort(head)
     shared = spark.sparkContext.broadcast(Model(held, frequent, spread, often, size, head[order], exact[order]))
-    kind = dict(rows.dtypes)["id"]
     schema = f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, log_counts double, score double, word long"
     scored = scratch.store(rows.mapInArrow(partial(_scored, shared=shared), schema))
+    texts.clear()
     rare = words.where(F.col("n") < least).select(F.col("gram").alias("word"), "n")
     rare = scored.where("word is not null").select("row", "word").join(rare, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))

@@ -160,6 +160,12 @@ def test_model_scores(docs, texts, empty, monkeypatch, head):
     assert score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_model_scores_do_not_depend_on_filter_parts(docs, monkeypatch):
+    whole = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()}
+    monkeypatch.setattr(language_model, "FILTER_BITS", 1 << 14)
+    assert {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()} == pytest.approx(whole)
+
+
 def test_mix_meets_targets(spark, docs, texts, empty):
     weights = spark.createDataFrame([("s0", 3), ("s1", 1), ("s2", 2), (None, 0)], "source string, weight int")
     rows = mix_sources(docs, weights, share=1.2, most=2.0).collect()
