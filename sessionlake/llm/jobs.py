@@ -10,20 +10,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.llm.alignment import align_tokens, count_links
 from sessionlake.llm.archives import read_archives, write_archives
 from sessionlake.llm.decontaminate import find_passages
 from sessionlake.llm.exact_duplicates import exact_duplicates
 from sessionlake.llm.language_model import score_texts
 from sessionlake.llm.mixture import mix_sources
 from sessionlake.llm.near_duplicates import near_duplicates
+from sessionlake.llm.repeated_lines import drop_repeated_lines
 from sessionlake.llm.repeated_passages import remove_repeats
 from sessionlake.llm.surrogates import replace_entities
 from sessionlake.llm.token_counts import count_tokens
 from sessionlake.llm.toxicity import score_toxicity
+from sessionlake.llm.whitening import whiten
 from sessionlake.sources.fs import scratch_path
 
 TOKEN_LIMIT = 4096
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -117,3 +121,30 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", span_sum("spans", "[0]", "[1]").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def quantised(vector: str, steps: int = 64, shift: int = 1_000_000) -> Column:
+    """A vector of numbers as whole steps; null if an entry is missing, infinite or not a number."""
+    entries = F.col(vector).cast("array<double>")
+    usable = F.forall(entries, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    return F.when(usable, F.transform(entries, lambda c: F.floor(steps * c) + shift))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their sixteen strongest axes, each with variance one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return whiten(vectors.select("vec_id", quantised("embedding").alias("embedding")), components=16)
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without lines of 40 characters that five documents hold."""
+    out = drop_repeated_lines(read(spark, data_dir, "documents"), least=40, enough=5)
+    return out.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary cover each document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read(spark, data_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER), os.path.join(folder, TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links"))

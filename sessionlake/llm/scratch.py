@@ -21,9 +21,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self.spark, self.label, self.made = spark, label, []
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, folders: str | None = None) -> DataFrame:
+        """Write ``df`` and read it again; ``folders`` names a column whose values get a folder each."""
         path = fs.scratch_path(self.spark, self.label)
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=folders)
         self.made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
