@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.operators import activity, calendar, exports, sessions
+from sessionlake.operators import activity, calendar, exports, funnel, sessions
 from sessionlake.functions.time import second_floor
 from sessionlake.operators.calendar import first_rows, with_iso_week, with_local_day
 
@@ -212,6 +212,31 @@ def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_retention(_located_events(spark, data_dir))
 
 
+def weekly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week, how many active users are new, stay, come back or are lost."""
+    return activity.weekly_growth(_located_events(spark, data_dir))
+
+
+def sessions_per_user_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week, how many users have how many sessions."""
+    return activity.sessions_per_user(_located_sessions(spark, data_dir))
+
+
+def session_funnel_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week, how many sessions go from a view to the cart to a purchase."""
+    return funnel.weekly_funnel(_located_sessions(spark, data_dir))
+
+
+def viewed_then_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products: one viewed, the other bought later in the same session."""
+    return funnel.viewed_then_bought(_located_sessions(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in users' carts, with the last time that they were put there."""
+    return funnel.abandoned_carts(_located_sessions(spark, data_dir))
+
+
 # ---- exports ---------------------------------------------------------------
 
 
@@ -370,6 +395,62 @@ def replay_export(spark: SparkSession, data_dir: str, export: str = "events-2026
     return read_store(spark, store)
 
 
+def withdraw_export(spark: SparkSession, data_dir: str, export: str = "events-2026-12.csv") -> DataFrame:
+    """Load all exports, then take one of them back out of the store."""
+    from sessionlake.plans import incremental
+    from sessionlake.sources import fs
+    from sessionlake.sources.store import read_store
+
+    store, quarantine = fs.scratch_path(spark, "store"), fs.scratch_path(spark, "rejected")
+    ev = shop_events(spark, data_dir)
+    incremental.load_exports_in_order(spark, store, ev, read_table(spark, data_dir, "export_files"), quarantine=quarantine)
+    incremental.withdraw_export(spark, store, export, quarantine=quarantine)
+    return read_store(spark, store)
+
+
+def load_change_report(spark: SparkSession, data_dir: str, export: str = "events-2026-12-resend.csv") -> DataFrame:
+    """The stored days that change, and how, when one export is loaded after all others."""
+    from sessionlake.plans import incremental
+    from sessionlake.sources import fs
+
+    store, ev, last = fs.scratch_path(spark, "store"), shop_events(spark, data_dir), F.col("file_name") == F.lit(export)
+    incremental.load_exports_in_order(spark, store, ev, read_table(spark, data_dir, "export_files").where(~last))
+    result = incremental.load_export(spark, store, ev.where(F.col("export_file") == F.lit(export)), export)
+    return incremental.change_report(spark, store, result)
+
+
+def erase_inactive_users(spark: SparkSession, data_dir: str, cutoff_day: str = "20261201") -> DataFrame:
+    """A published store without the accounts that have no event since the cutoff day."""
+    from sessionlake.plans.batch import new_table_name
+    from sessionlake.plans.incremental import write_quarantine
+    from sessionlake.plans.retention import erase_inactive_users as erase
+    from sessionlake.sources import fs
+    from sessionlake.sources.catalog import create_external_table
+
+    store, quarantine, table = _fresh_store(spark, data_dir), fs.scratch_path(spark, "rejected"), new_table_name()
+    write_quarantine(null_time_rejects(spark, data_dir), quarantine, "all")
+    create_external_table(spark, table, store)
+    erase(spark, store, cutoff_day, quarantine, table)
+    return spark.table(table)
+
+
+def merge_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A store that holds each event once, although a resend or a later export delivers it again."""
+    from sessionlake.schema import stored_schema_for
+    from sessionlake.sources import fs
+    from sessionlake.sources.store import read_store, stored_rows, write_days
+
+    events = exports.merge_resent(shop_events(spark, data_dir).where(F.col("event_time").isNotNull()))
+    store = fs.scratch_path(spark, "merged")
+    write_days(stored_rows(events), store)
+    return read_store(spark, store, stored_schema_for(events.schema))
+
+
+def report_of_table(spark: SparkSession, table: str) -> DataFrame:
+    """Weekly users and sessions of an event table that exists already; the table stays as it is."""
+    return activity.weekly_activity(spark.table(table), users=True, sessions=True)
+
+
 # ---- CSV exports -------------------------------------------------------------
 
 

@@ -192,3 +192,85 @@ SELECT CAST(cohort // 100 AS INTEGER) AS cohort_iso_year, CAST(cohort % 100 AS I
        CAST(wk // 100 AS INTEGER) AS iso_year, CAST(wk % 100 AS INTEGER) AS week_number,
        count(*) AS users
 FROM w JOIN f USING (user_id) GROUP BY cohort, wk ORDER BY cohort, wk"""
+
+
+# ---- stores changed by loads, withdrawals and retention ------------------------
+
+_LOADED = "SELECT * FROM shop_events WHERE export_file IN (SELECT file_name FROM export_files)"
+
+
+def _stored(rows: str) -> str:
+    """The rows that a store holds when ``rows`` are all that was loaded."""
+    return f"SELECT * FROM ({sessions_cte(source=f'({rows})')} SELECT {STORED_COLS} FROM s)"
+
+
+WITHDRAWN_DECEMBER = _stored(f"{_LOADED} AND export_file <> 'events-2026-12.csv'")
+
+CHANGES_BY_RESEND = f"""
+WITH after_ AS ({_stored(_LOADED)}),
+before_ AS (SELECT DISTINCT user_id, event_time, session_id FROM ({_stored(f"{_LOADED} AND export_file <> 'events-2026-12-resend.csv'")})),
+d AS (
+  SELECT a.partition_date, count(*) FILTER (a.export_file = 'events-2026-12-resend.csv') AS added_rows,
+         count(*) FILTER (a.export_file <> 'events-2026-12-resend.csv' AND a.session_id <> b.session_id) AS renumbered_rows, count(*) AS rows
+  FROM after_ a LEFT JOIN before_ b ON a.user_id IS NOT DISTINCT FROM b.user_id AND a.event_time = b.event_time GROUP BY 1
+)
+SELECT * FROM d WHERE added_rows + renumbered_rows > 0 ORDER BY 1"""
+
+ACTIVE_SINCE_DECEMBER = f"""
+WITH r AS ({_stored("SELECT * FROM shop_events")})
+SELECT * FROM r WHERE user_id IS NULL OR user_id IN (SELECT user_id FROM r WHERE partition_date >= '20261201')"""
+
+_DELIVERED = EVENT_COLS.removesuffix(", export_file")
+MERGED_RESENDS = f"""{sessions_cte(source=f'''(
+  SELECT {_DELIVERED}, unnest(range(max(copies))) AS nth
+  FROM (SELECT {_DELIVERED}, count(*) AS copies FROM shop_events GROUP BY {_DELIVERED}, export_file) GROUP BY {_DELIVERED})''')}
+SELECT {_DELIVERED}, event_time_kst, session_id, partition_date FROM s"""
+
+WAU_BEFORE_LAST_EXPORT = f"""
+SELECT CAST(weekofyear(CAST(event_time_kst AS DATE)) AS INTEGER) AS week_number,
+       min(CAST(event_time_kst AS DATE)) AS start_date, max(CAST(event_time_kst AS DATE)) AS end_date, {USERS}, {SESSIONS}
+FROM ({_stored(f"{_LOADED} AND export_file <> (SELECT file_name FROM export_files ORDER BY exported_at DESC, file_name DESC LIMIT 1)")})
+GROUP BY 1 ORDER BY 1"""
+
+
+# ---- reports on users, sessions and products ------------------------------------
+
+_ISO = "CAST(isoyear(CAST({0} AS DATE)) AS INTEGER) AS iso_year, CAST(weekofyear(CAST({0} AS DATE)) AS INTEGER) AS week_number"
+_STEPS = f"{sessions_cte()}, e AS (SELECT *, lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS step FROM s)"
+
+WEEKLY_USER_GROWTH = f"""
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_time + INTERVAL 9 HOUR) AS DATE) AS w
+  FROM shop_events WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+), k AS (SELECT CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS w FROM a), f AS (
+  SELECT a.w, user_id, min(b.w) AS first, bool_or(b.w = a.w - 7) AS stays FROM a JOIN a b USING (user_id) GROUP BY 1, 2
+), n AS (SELECT w, count(*) AS n, count(*) FILTER (first = w) AS new, count(*) FILTER (stays) AS stay FROM f GROUP BY 1)
+SELECT {_ISO.format("k.w")}, coalesce(n.n, 0) AS active_users, coalesce(n.new, 0) AS new_users, coalesce(n.stay, 0) AS retained_users,
+       coalesce(n.n - n.new - n.stay, 0) AS returning_users, coalesce(l.n, 0) - coalesce(n.stay, 0) AS lost_users
+FROM k LEFT JOIN n ON n.w = k.w LEFT JOIN n l ON l.w = k.w - 7 ORDER BY k.w"""
+
+SESSIONS_PER_USER_WEEK = f"""{sessions_cte()}, u AS (
+  SELECT {_ISO.format("event_time_kst")}, user_id, count(DISTINCT session_id) AS sessions, count(*) AS events
+  FROM s WHERE user_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT iso_year, week_number, sessions, count(*) AS users, CAST(sum(events) AS BIGINT) AS events FROM u GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+SESSION_FUNNEL_BY_WEEK = f"""{_STEPS}, v AS (
+  SELECT session_id, min(event_time_kst) AS t0, min(event_time) FILTER (step = 'view') AS v FROM e GROUP BY 1
+), c AS (
+  SELECT v.*, (SELECT min(event_time) FROM e WHERE e.session_id = v.session_id AND step = 'cart' AND event_time >= v) AS c FROM v
+), done AS (
+  SELECT c.*, EXISTS (FROM e WHERE e.session_id = c.session_id AND step = 'purchase' AND event_time >= c) AS p FROM c)
+SELECT {_ISO.format("t0")}, count(*) AS sessions, count(v) AS viewed, count(c) AS carted, count(*) FILTER (p) AS purchased
+FROM done GROUP BY 1, 2 ORDER BY 1, 2"""
+
+VIEWED_THEN_BOUGHT = f"""{_STEPS}, x AS (SELECT * FROM e WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS viewed_product_id, b.product_id AS bought_product_id, count(DISTINCT a.session_id) AS sessions,
+       any_value(n.n) AS viewing_sessions
+FROM x a JOIN x b ON a.session_id = b.session_id AND a.product_id <> b.product_id AND b.event_time >= a.event_time
+JOIN (SELECT product_id, count(DISTINCT session_id) AS n FROM x WHERE step = 'view' GROUP BY 1) n ON n.product_id = a.product_id
+WHERE a.step = 'view' AND b.step = 'purchase' GROUP BY 1, 2"""
+
+ABANDONED_CARTS = f"""{_STEPS}, x AS (SELECT * FROM e WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+c AS (SELECT user_id, product_id, max(event_time) AS last_cart_time, arg_max(session_id, event_time) AS session_id FROM x WHERE step = 'cart' GROUP BY 1, 2)
+SELECT * FROM c WHERE NOT EXISTS (
+  FROM x WHERE x.user_id = c.user_id AND x.product_id = c.product_id AND step IN ('purchase', 'remove_from_cart') AND event_time >= last_cart_time)"""

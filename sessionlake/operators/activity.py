@@ -14,7 +14,7 @@ The approximate forms use HyperLogLog++ sketches that merge map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlake.functions.time import iso_week, iso_year
@@ -136,3 +136,47 @@ def weekly_retention(located: DataFrame, local_col: str = "event_time_kst") -> D
         (F.col("__w") % 100).cast("int").alias("week_number"),
         F.col("users").cast("long"),
     ).orderBy("cohort_iso_year", "cohort_week", "iso_year", "week_number")
+
+
+def _week_start(local_col: str) -> Column:
+    """The Monday of the ISO week: weeks in a row are seven days apart, also across years."""
+    return F.date_trunc("week", F.to_date(local_col)).cast("date")
+
+
+def weekly_growth(located: DataFrame, local_col: str = "event_time_kst") -> DataFrame:
+    """Per ISO week, its active users and how many are new, stay, come back or are lost.
+
+    Every week from the first to the last with active users has a row.  Users are reduced
+    to one row per active week first, so a heavy user's events never gather in one task.
+    """
+    days = located.where(F.col(local_col).isNotNull() & F.col("user_id").isNotNull())
+    weeks = days.select("user_id", _week_start(local_col).alias("week")).distinct()
+    own = Window.partitionBy("user_id").orderBy("week")
+    weeks = weeks.select("week", F.lag("week").over(own).alias("before"), F.lead("week").over(own).alias("after"))
+    follows, next_week = F.col("before") == F.date_sub("week", 7), F.date_add("week", 7)
+    active = weeks.groupBy("week").agg(
+        F.count("*").alias("active_users"),
+        F.count(F.when(F.col("before").isNull(), 1)).alias("new_users"),
+        F.count(F.when(follows, 1)).alias("retained_users"),
+        F.count(F.when(~follows, 1)).alias("returning_users"),
+        F.count(F.when(F.col("after").isNull() | (F.col("after") > next_week), 1)).alias("leaving"),
+    )
+    # The users lost in a week are those whose activity breaks off in the week before.
+    lost = active.select(next_week.alias("week"), F.col("leaving").alias("lost_users"))
+    span = active.agg(F.min("week").alias("first"), F.max("week").alias("last")).where("first is not null")
+    every = span.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week"))
+    report = every.join(active, "week", "left").join(lost, "week", "left")
+    counts = ["active_users", "new_users", "retained_users", "returning_users", "lost_users"]
+    return report.select(
+        iso_year("week").alias("iso_year"), iso_week("week").alias("week_number"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts]
+    ).orderBy("iso_year", "week_number")
+
+
+def sessions_per_user(stored: DataFrame, local_col: str = "event_time_kst") -> DataFrame:
+    """Per ISO week, how many users have how many sessions, and the events of these users."""
+    d = F.to_date(local_col)
+    rows = stored.where(F.col("user_id").isNotNull())
+    each = rows.groupBy(iso_year(d).alias("iso_year"), iso_week(d).alias("week_number"), "user_id", "session_id").agg(F.count("*").alias("events"))
+    users = each.groupBy("iso_year", "week_number", "user_id").agg(F.count("*").alias("sessions"), F.sum("events").alias("events"))
+    report = users.groupBy("iso_year", "week_number", "sessions").agg(F.count("*").alias("users"), F.sum("events").alias("events"))
+    return report.orderBy("iso_year", "week_number", "sessions")

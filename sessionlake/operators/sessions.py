@@ -171,20 +171,43 @@ def session_state(
     first day.  Computed from the per-second labels, never from the rows, so
     it is a small aggregate (one row per active user-day).
     """
-    pts = second_labels(events, gap_seconds, user, time, carry)
-    dtype = events.schema[user].dataType
+    return state_of_labels(second_labels(events, gap_seconds, user, time, carry), events.schema[user].dataType, zone, user, day)
+
+
+def state_of_labels(
+    labels: DataFrame, user_type: T.DataType, zone: str = KST, user: str = "user_id", day: str = "partition_date"
+) -> DataFrame:
+    """The session state of :func:`session_state` from the labels of :func:`second_labels`."""
     at = F.expr(f"timestampadd(SECOND, {_SEC}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-    g = pts.withColumn(day, day_key(local_time(at, zone))).groupBy(day, _UN, _UK).agg(
+    g = labels.withColumn(day, day_key(local_time(at, zone))).groupBy(day, _UN, _UK).agg(
         F.max(_SEC).alias("__sl_last_sec"), F.max("session_ordinal").alias("sessions")
     )
     return g.select(
         day,
-        F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK)).alias(user),
-        F.expr(f"timestampadd(SECOND, __sl_last_sec, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("last_time"),
+        F.when(F.col(_UN), F.lit(None).cast(user_type)).otherwise(F.col(_UK)).alias(user),
+        F.expr("timestampadd(SECOND, __sl_last_sec, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("last_time"),
         F.col("sessions").cast("long").alias("sessions"),
     )
 
 
+def of_users(rows: DataFrame, users: DataFrame, user: str = "user_id", others: bool = False) -> DataFrame:
+    """The rows whose user is in ``users``, or is not with ``others``; a null user is a user like any other."""
+    keys = _user_key_columns(users.select(user).distinct(), user).select(_UN, _UK)
+    return _user_key_columns(rows, user).join(keys, [_UN, _UK], "left_anti" if others else "left_semi").select(rows.columns)
+
+
+def relabel(
+    rows: DataFrame, labels: DataFrame, output: str, user: str = "user_id", time: str = "event_time", session: str = "session_id"
+) -> DataFrame:
+    """``rows`` plus ``output``: the session ID by ``labels``, or the row's own where these do not name its second."""
+    dtype = rows.schema[user].dataType
+    keyed = _user_key_columns(rows, user).withColumn(_SEC, F.coalesce(whole_seconds(time), F.lit(0).cast("long")))
+    found = keyed.join(labels.withColumnRenamed("session_ordinal", "__sl_ordinal"), [_UN, _UK, _SEC], "left")
+    uid = F.when(F.col(_UN), F.lit(None).cast(dtype)).otherwise(F.col(_UK))
+    new = F.when(F.col("__sl_ordinal").isNotNull(), _session_id(uid, F.col("__sl_ordinal"))).otherwise(F.col(session))
+    return found.select(*rows.columns, new.alias("__sl_new")).withColumn(output, F.col("__sl_new")).drop("__sl_new")
+
+
 def session_ordinals(
     events: DataFrame, gap_seconds: int = DEFAULT_GAP, user: str = "user_id", time: str = "event_time"
 ) -> DataFrame:

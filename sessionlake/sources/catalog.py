@@ -43,8 +43,19 @@ def drop_external_table(spark: SparkSession, table: str) -> None:
 
 
 def sync_partitions(spark: SparkSession, table: str) -> None:
-    """Register new day directories as partitions and drop vanished ones."""
+    """Register new day directories as partitions, and drop days whose directory has gone or holds no rows."""
     spark.sql(f"MSCK REPAIR TABLE {_quote(table)} SYNC PARTITIONS")
+    registered = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    filled = {r[0] for r in spark.table(table).select(DAY_KEY).distinct().collect()}
+    for day in sorted(registered - filled):
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({DAY_KEY} = '{day}')")
+
+
+def point_days(spark: SparkSession, table: str, days: list[str], root: str) -> None:
+    """Let the registered ones of ``days`` read from their directories under ``root``, one day at a time."""
+    registered = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    for day in (d for d in days if d in registered):
+        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({DAY_KEY} = '{day}') SET LOCATION '{root}/{DAY_KEY}={day}'")
 
 
 def create_external_table(

@@ -9,8 +9,10 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -80,6 +82,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/sessionlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_name() -> str:
+    """A name that no other run has."""
+    return uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that writes a frame under the checkpoint folder and reads it again, which cuts
+    its lineage.  The files are removed at the end of the ``with`` block."""
+    paths = []
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        paths.append(scratch_path(spark, label))
+        df.write.parquet(paths[-1])
+        return spark.read.schema(df.schema).parquet(paths[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in paths:
+            remove_own(spark, path, made_by_us=True)
+
+
 def remove_own(spark: SparkSession, path: str, made_by_us: bool) -> None:
     """Delete a scratch path this run created itself; refuses anything else."""
     if not made_by_us:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from sessionlake.functions.ids import row_hash
 from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, sessionize
 from sessionlake.schema import DAY_KEY, STORED_COLUMNS, STORED_SCHEMA, stored_schema_for
-from sessionlake.sources import fs
+from sessionlake.sources import catalog, fs, journal
 
 COMPRESSION = "snappy"
 # Per-day session state lives beside the day directories; the leading
@@ -283,14 +284,19 @@ def require_store_schema(spark: SparkSession, path: str, rows_schema: T.StructTy
 
 
 def compact_days(
-    spark: SparkSession, path: str, days: list[str] | None = None, target_bytes: int = COMPACT_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    days: list[str] | None = None,
+    target_bytes: int = COMPACT_FILE_BYTES,
+    table: str | None = None,
 ) -> list[str]:
     """Rewrite stored days as few files each: ``ceil(bytes / target_bytes)`` files
     per day (128 MB by default).
 
     Rows are spread over each day's file count by a row hash, and the day
     table that drives it holds one row per stored day.  The new files are
-    staged before any day is replaced, so a stopped compaction loses nothing.
+    staged before any day is replaced, so a stopped compaction loses nothing, and
+    readers of an external ``table`` over the store see every day whole meanwhile.
     Returns the days rewritten.
     """
     finish_publishes(spark, path)
@@ -309,7 +315,7 @@ def compact_days(
     )
     total = sum(n for _, n in plan)
     out = spread.repartition(total, DAY_KEY, "__slot").drop("__files", "__slot")
-    publish_own(spark, path, stage_days(out, path, rebalance=False))
+    publish_own(spark, path, stage_days(out, path, rebalance=False), table)
     return todo
 
 
@@ -321,23 +327,39 @@ class Stage:
     days: list[str]
     emptied_days: list[str]
     has_ordinal: bool
+    has_state: bool = False
+    # What the journal notes about the load that made this stage.
+    entry: dict[str, Any] | None = None
 
 
 def _stage_path(store: str, name: str) -> str:
     return f"{store}/{PUBLISH_DIR}/{name}"
 
 
-def stage_days(rows: DataFrame, store: str, replaced: list[str] | None = None, rebalance: bool = True) -> Stage:
+def stage_days(
+    rows: DataFrame,
+    store: str,
+    replaced: list[str] | None = None,
+    rebalance: bool = True,
+    state: DataFrame | None = None,
+    entry: dict[str, Any] | None = None,
+) -> Stage:
     """Write ``rows`` beside the days of the store and record them as ready to publish.
 
-    Days in ``replaced`` that get no new rows will hold none afterwards.
+    Days in ``replaced`` that get no new rows will hold none afterwards.  ``state`` is
+    the session state of the staged days.  With an ``entry``, the journal shows the load
+    as unfinished until all days are published.
     """
     spark, name = rows.sparkSession, uuid.uuid4().hex
     path = _stage_path(store, name)
     write_days(rows, path, rebalance)
     days = day_dirs(spark, path)
-    stage = Stage(name, days, sorted(set(replaced or []) - set(days)), ORDINAL in rows.columns)
+    if state is not None:
+        write_state(state, path)
+    stage = Stage(name, days, sorted(set(replaced or []) - set(days)), ORDINAL in rows.columns, state is not None, entry)
     fs.write_text(spark, f"{path}.ready", json.dumps(asdict(stage)))
+    if entry is not None:
+        journal.append(spark, store, name, journal.UNFINISHED, entry)
     return stage
 
 
@@ -355,6 +377,9 @@ def publish(spark: SparkSession, store: str, stage: Stage, days: list[str] | Non
         write_days(rows.drop(ORDINAL), store, rebalance=False)
         if stage.has_ordinal:
             write_state(state_of_rows(rows, ORDINAL), store)
+        if stage.has_state:
+            staged = spark.read.schema(STATE_SCHEMA).parquet(state_path(_stage_path(store, stage.name)))
+            write_state(staged.where(F.col(DAY_KEY).isin(todo)), store)
     for d in (d for d in stage.emptied_days if d in wanted):
         empty = spark.createDataFrame([], STORED_SCHEMA).drop(DAY_KEY)
         empty.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{store}/{DAY_KEY}={d}")
@@ -363,9 +388,19 @@ def publish(spark: SparkSession, store: str, stage: Stage, days: list[str] | Non
     return todo
 
 
-def publish_own(spark: SparkSession, store: str, stage: Stage) -> list[str]:
-    """Publish a stage made in this run, then remove its record and its files."""
+def publish_own(spark: SparkSession, store: str, stage: Stage, table: str | None = None) -> list[str]:
+    """Publish a stage made in this run, then remove its record and its files.
+
+    While days of the store are replaced, an external ``table`` over it reads their new
+    rows from the stage, so whoever queries it sees each day whole, old or new.
+    """
+    if table is not None:
+        catalog.point_days(spark, table, stage.days, _stage_path(store, stage.name))
     days = publish(spark, store, stage)
+    if table is not None:
+        catalog.point_days(spark, table, stage.days, store)
+    if stage.entry is not None:
+        journal.append(spark, store, stage.name, journal.COMPLETE, stage.entry)
     path = _stage_path(store, stage.name)
     fs.remove_own(spark, f"{path}.ready", made_by_us=True)
     fs.remove_own(spark, path, made_by_us=True)
@@ -382,10 +417,19 @@ def finish_publishes(spark: SparkSession, store: str) -> None:
     for name in (n.removesuffix(".ready") for n in names if n.endswith(".ready")):
         if f"{name}.done" not in names:
             record = spark.read.text(f"{_stage_path(store, name)}.ready", wholetext=True).first()[0]
-            publish(spark, store, Stage(**json.loads(record)))
+            stage = Stage(**json.loads(record))
+            publish(spark, store, stage)
+            if stage.entry is not None:
+                journal.append(spark, store, name, journal.COMPLETE, stage.entry)
             fs.write_text(spark, f"{_stage_path(store, name)}.done", "")
 
 
+def clear_finished_copies(spark: SparkSession, store: str) -> None:
+    """Empty the copies of days that stopped jobs left behind and later ones finished."""
+    for name in fs.list_dirs(spark, f"{store}/{PUBLISH_DIR}"):
+        spark.createDataFrame([], STORED_SCHEMA).write.mode("overwrite").parquet(_stage_path(store, name))
+
+
 def state_path(store: str) -> str:
     return f"{store}/{STATE_DIR}"
 

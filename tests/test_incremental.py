@@ -51,7 +51,7 @@ def test_interrupted_publish_is_completed_by_a_rerun(spark, sf001, tmp_dir):
     for n in names[:-1]:
         incremental.load_export(spark, path, ev.where(F.col("export_file") == n), n)
     last = ev.where(F.col("export_file") == names[-1])
-    staged = incremental.prepare_export_load(spark, path, last, names[-1])
+    staged, _ = incremental.prepare_export_load(spark, path, last, names[-1])
     store.publish(spark, path, staged, days=staged.days[::2])
     incremental.load_export(spark, path, last, names[-1])
     assert multiset(read_store(spark, path).collect()) == multiset(stored_rows(ev).collect())
@@ -72,14 +72,18 @@ def test_a_stopped_publish_is_completed_by_another_load(spark, tmp_dir, monkeypa
     b = ev.where("export_file = 'b'")
     if stop == "before state":
 
-        def stopped(*args):
-            raise InterruptedError
+        write_state = store.write_state
+
+        def stopped(state, where):
+            if where == path:
+                raise InterruptedError
+            write_state(state, where)
 
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(store, "write_state", stopped)
             incremental.load_export(spark, path, b, "b")
     else:
-        staged = incremental.prepare_export_load(spark, path, b, "b")
+        staged, _ = incremental.prepare_export_load(spark, path, b, "b")
         if stop == "between days":
             store.publish(spark, path, staged, days=["20240101"])
         else:
