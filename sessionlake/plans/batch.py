@@ -25,16 +25,22 @@ from sessionlake.operators.calendar import with_local_day
 from sessionlake.operators.sessions import DEFAULT_GAP, null_time_rows, session_state
 from sessionlake.sources import fs
 from sessionlake.sources.catalog import create_external_table
-from sessionlake.sources.csv_exports import RAW_COLUMNS, as_events, classify_lines
+from sessionlake.sources.csv_exports import RAW_COLUMNS, as_events, classify_lines, file_headers
 from sessionlake.sources.store import WriteResult, resumable_write, sessionize_located, write_state
 
 
 @dataclass
 class BatchRun:
+    """What a batch did.  ``rejected`` holds the rows without a time, counted by ``rejected_rows``;
+    for CSV input, files with an unexpected header and damaged lines are counted too."""
+
     table: str
     written: WriteResult
     rejected: DataFrame
     report: DataFrame
+    rejected_rows: int
+    rejected_files: int = 0
+    rejected_lines: int = 0
 
 
 def new_table_name(prefix: str = "sessionlake_events") -> str:
@@ -53,6 +59,7 @@ def run_batch(
     rejected = null_time_rows(events)
     if quarantine is not None:
         rejected.write.mode("overwrite").parquet(quarantine)
+        rejected = spark.read.schema(rejected.schema).parquet(quarantine)
     located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
     rows = sessionize_located(located, gap_seconds)
     written = resumable_write(rows, spark, store, day_rows=located)
@@ -61,7 +68,7 @@ def run_batch(
         write_state(state.where(F.col("partition_date").isin(written.written_days)), store)
     create_external_table(spark, table, store)
     report = weekly_activity(spark.table(table), users=True, sessions=True)
-    return BatchRun(table, written, rejected, report)
+    return BatchRun(table, written, rejected, report, rejected.count())
 
 
 def row_counts(events: DataFrame, table_rows: DataFrame) -> DataFrame:
@@ -97,4 +104,7 @@ def run_csv_batch(
     bad = parsed.where(F.col("header_ok") & (F.col("kind") == "data") & ~F.col("accepted"))
     bad.select("file_name", "line_no", "line").write.mode("overwrite").parquet(rejects)
     good = parsed.where(F.col("accepted")).select("file_name", "line_no", *RAW_COLUMNS)
-    return run_batch(spark, as_events(good), store, table, gap_seconds, zone, quarantine=f"{rejects}-timeless")
+    run = run_batch(spark, as_events(good), store, table, gap_seconds, zone, quarantine=f"{rejects}-timeless")
+    run.rejected_files = file_headers(lines).where(~F.col("header_ok")).count()
+    run.rejected_lines = spark.read.schema("file_name string").parquet(rejects).count()
+    return run

@@ -173,17 +173,53 @@ def as_events(parsed: DataFrame) -> DataFrame:
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][ 'UTC']"
 
 
-def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read export files with a header and inferred column types, times taken as UTC."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("timeZone", "UTC")
-        .option("timestampFormat", TIME_FORMAT)
-        .option("timestampNTZFormat", TIME_FORMAT)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
+def files_by_header(spark: SparkSession, paths: list[str] | str) -> dict[str, list[str]]:
+    """The files under ``paths`` by their first line: a file name and a line from each, for the driver."""
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id")
     )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "id").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for file, header in first.orderBy("file").collect():
+        groups.setdefault(header.removesuffix("\r"), []).append(file)
+    return groups
+
+
+def infer_types(rows: DataFrame, misfits: float) -> DataFrame:
+    """Text columns with the narrowest type that fits their values but for a share of ``misfits``, which become null."""
+    readers = {
+        "int": lambda c: _parse_integer(c, "int"),
+        "bigint": lambda c: _parse_integer(c, "bigint"),
+        "double": _parse_decimal,
+        "timestamp_ntz": _parse_time,
+    }
+    fits = [F.count(read(F.col(f"`{c}`"))).alias(f"{c} {kind}") for c in rows.columns for kind, read in readers.items()]
+    found = rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in rows.columns], *fits).first().asDict()
+    columns = []
+    for c in rows.columns:
+        kinds = [kind for kind in readers if found[c] and found[f"{c} {kind}"] >= (1 - misfits) * found[c]]
+        columns.append((readers[kinds[0]](F.col(f"`{c}`")) if kinds else F.col(f"`{c}`")).alias(c))
+    return rows.select(*columns)
+
+
+def read_csv_inferred(spark: SparkSession, paths: list[str] | str, misfits: float = 0.01) -> DataFrame:
+    """Read export files by the column names in their headers, with types inferred from the values.
+
+    Files may order their columns differently or lack some.  Copies of a header within a
+    file are dropped.  A few damaged values do not turn a column into text: see
+    :func:`infer_types`.  Times are taken as UTC.
+    """
+    rows = None
+    for files in files_by_header(spark, paths).values():
+        part = spark.read.option("header", True).option("escape", '"').csv(files)
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    if rows is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    header = F.lit(True)
+    for c in rows.columns:
+        header &= F.col(f"`{c}`").isNull() | (F.col(f"`{c}`") == F.lit(c))
+    filled = F.coalesce(*[F.col(f"`{c}`") for c in rows.columns]).isNotNull()
+    return infer_types(rows.where(filled & ~header), misfits)
 
 
 def read_csv_declared(spark: SparkSession, paths: list[str] | str) -> DataFrame:

@@ -10,7 +10,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sessionlake.plans.batch import new_table_name, row_counts, run_csv_batch
 from sessionlake.sources import csv_exports as C
+from sessionlake.sources.csv_exports import EXPECTED_HEADER, read_csv_inferred
+from tests.helpers import ts
 
 HEADER = C.EXPECTED_HEADER
 SWAPPED = "event_time,event_type,user_id,category_id,category_code,brand,price,product_id,user_session"
@@ -117,3 +120,32 @@ def test_long_quoted_fields_and_empty_quoted_numbers(spark):
     got = {r.line_no: r for r in C.parse_exports(lines).collect()}
     assert [got[k].brand for k in sorted(got)] == [b.replace('""', '"') for b in brands]
     assert all(r.product_id is None and r.price is None for r in got.values())
+
+
+def test_files_are_read_by_column_name_with_types_from_the_values(spark, tmp_dir):
+    times = [f"2026-12-01 00:00:{k % 60:02d} UTC" for k in range(300)]
+    named = ["event_time,price,user_id,brand"] + [f'{t},{k}.5,{k},"a ""b"", {k}"' for k, t in enumerate(times)]
+    turned = ["user_id,brand,event_time", "7,seven,2026-12-02 00:00:00.25", "user_id,brand,event_time", "", "8,,1700000000"]
+    for name, lines in (("a.csv", named), ("b.csv", turned)):
+        with open(f"{tmp_dir}/{name}", "w", newline="") as file:
+            file.write("\r\n".join(lines) + "\r\n")
+    rows = read_csv_inferred(spark, tmp_dir)
+    assert sorted(rows.dtypes) == [("brand", "string"), ("event_time", "timestamp_ntz"), ("price", "double"), ("user_id", "int")]
+    got = {r.user_id: (r.event_time, r.brand, r.price) for r in rows.collect() if r.user_id != 7 or r.price is None}
+    assert rows.count() == 302
+    assert got[3] == (ts("2026-12-01 00:00:03"), 'a "b", 3', 3.5) and got[7] == (ts("2026-12-02 00:00:00.250000"), "seven", None)
+    assert rows.where("event_time is null").count() == 1
+
+
+def test_a_csv_batch_counts_what_it_rejects(spark, tmp_dir):
+    good = "{},view,1,2,,,1.0,1,s"
+    files = {
+        "a.csv": [EXPECTED_HEADER, good.format("2026-12-01 00:00:00 UTC"), good.format(""), good.format("yesterday"), "too,few"],
+        "b.csv": ["price,user_id", "1,2"],
+    }
+    lines = spark.createDataFrame([(f, k + 1, line) for f, own in files.items() for k, line in enumerate(own)], "file_name string, line_no long, line string")
+    run = run_csv_batch(spark, lines, f"{tmp_dir}/store", new_table_name(), f"{tmp_dir}/rejects")
+    assert (run.rejected_files, run.rejected_lines, run.rejected_rows) == (1, 2, 1)
+    counts = row_counts(run.rejected.unionByName(spark.table(run.table).select(run.rejected.columns)), spark.table(run.table))
+    assert [tuple(r) for r in counts.collect()] == [(2, 1, 1)]
+    assert [r.wau_user_id for r in run.report.collect()] == [1]
