@@ -10,9 +10,10 @@ prefixes of that order:
 * large sets enter each shingle of their prefix into an inverted list.
 
 The boundary between both is the size at which the expected work is least.  A
-list's members are first compared with one leader each, and after that only with
-members of other classes.  So a family of thousands of copies costs one comparison
-for each copy, not for each pair, and yet no link between classes is missed.
+list's members are first compared with one leader each, then with a few others, and
+after that only with members of other classes, where the shingles that come later in the
+order suffice for a link.  So a family of thousands of copies costs few comparisons for
+each copy, not one for each pair, and yet no link between classes is missed.
 
 Before texts are compared, a sketch of each set tells most pairs apart.  It holds,
 for each of at least twice as many slots as the set has shingles, whether an odd
@@ -37,6 +38,7 @@ SLOT_BITS = 21  # the table of shingle counts has this many bits of slots
 BLOCKS = 32
 LARGEST_SMALL_SET = 64
 LIST_PART = 100_000  # longer inverted lists are dealt over several tasks
+HEADS = 8  # members of each list that all others are compared with before the rest meet
 HELD = 1 << 18  # a task holds about so many shingles before it counts or sends them
 SKETCH_BITS = 1024  # of the smallest sketches
 
@@ -145,15 +147,20 @@ def small_set_boundary(sizes: dict[int, int], counts: np.ndarray, threshold: flo
 
 
 def _postings(batches, size: int, threshold: float, boundary: int, shared):
-    """Entries of the inverted lists: shingles of large sets, pairs of shingles of small ones."""
+    """Entries of the inverted lists: shingles of large sets, pairs of shingles of small ones.
+
+    ``reach`` is how many shingles the set can share with another one whose first common
+    shingles are those of the key: these and all that come later in its order.
+    """
     counts = shared.value
-    keys, owners, parts, held = [], [], [], 0
+    keys, owners, parts, reaches, sizes, held = [], [], [], [], [], 0
 
     def batch_of_held() -> pa.RecordBatch:
         columns = [as_long(np.concatenate(keys)), pa.array(np.concatenate(parts).astype(np.int64)), as_long(np.concatenate(owners))]
-        for column in (keys, parts, owners):
+        columns += [pa.array(np.concatenate(column).astype(np.int32)) for column in (sizes, reaches)]
+        for column in (keys, parts, owners, reaches, sizes):
             column.clear()
-        return pa.RecordBatch.from_arrays(columns, ["key", "part", "own"])
+        return pa.RecordBatch.from_arrays(columns, ["key", "part", "own", "n", "reach"])
 
     for batch in batches:
         for _, values in shingle_sets(batch.column(0), size):
@@ -169,12 +176,16 @@ def _postings(batches, size: int, threshold: float, boundary: int, shared):
                 keys.append(values[own])
                 parts.append(np.where(tasks > 1, mix(values[own] + name) % tasks + U64(1), U64(0)))
                 owners.append(np.full(len(own), name))
+                reaches.append(n - np.arange(len(own)))
+                sizes.append(np.full(len(own), n))
                 held += len(own)
             if 1 < n <= boundary:
                 a, b = np.triu_indices(prefix_length(n, threshold, 2), 1)
                 keys.append(mix(values[order[a]] * U64(3) + mix(values[order[b]])))
                 parts.append(np.zeros(len(a), U64))
                 owners.append(np.full(len(a), name))
+                reaches.append(n - b + 1)
+                sizes.append(np.full(len(a), n))
                 held += len(a)
             if held > HELD:
                 yield batch_of_held()
@@ -242,13 +253,14 @@ def between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.withColumn("a", F.coalesce("a", "id")).withColumn("b", F.coalesce("b", "other")).where("a <> b")
 
 
-def settle(close: DataFrame, links: DataFrame, roots: DataFrame, check, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def settle(close: DataFrame, links: DataFrame, roots: DataFrame, check, scratch: Scratch, groups: tuple) -> tuple[DataFrame, DataFrame]:
     """Add to ``links`` what connects classes among ``close`` pairs, and find the classes anew.
 
-    The closest partner of each set is compared first, then the closest pair of each two
-    classes, and last every pair that is still between classes.
+    For each of ``groups``, the closest pair by these columns is compared: ``id`` gives the
+    closest partner of each set, ``a`` and ``b`` the closest pair of each two classes, and
+    None every pair that is still between classes.
     """
-    for group in (["id"], ["a", "b"], None):
+    for group in groups:
         waiting = between_classes(close, roots)
         if group:
             waiting = waiting.groupBy(*group).agg(F.min(F.struct("least", "id", "other")).alias("pair")).select("pair.id", "pair.other")
@@ -282,6 +294,29 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         edges = small.unionAll(roots.select("high", "m")).distinct()
 
 
+def labelled(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the lists with their classes, and whether these are other than the leader's."""
+    rows = lists.join(roots.toDF("id", "component"), "id", "left").join(roots.toDF("head", "head_class"), "head", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "id")).withColumn("outside", F.col("component") != F.coalesce("head_class", "head"))
+    return rows.select("key", "id", "component", "outside", "n", "reach")
+
+
+def outside_pairs(members: DataFrame, threshold: float, few: bool) -> DataFrame:
+    """Pairs of a list in different classes, one of them not the leader's, that can share enough shingles.
+
+    With ``few``, the others are at most ``HEADS`` members of each list, taken by a hash.
+    """
+    names = ["id", "component", "outside", "n", "reach"]
+    others = members
+    if few:
+        others = members.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HEADS))).agg(F.min(F.struct(*names)).alias("one")).select("key", "one.*")
+    others = others.select("key", *[F.col(c).alias(f"{c}_2") for c in names])
+    # A linked pair has a key with its first common shingles, and there both sets reach what a link needs.
+    reached = F.least("reach", "reach_2") >= F.lit(threshold / (1 + threshold)) * (F.col("n") + F.col("n_2")) - 1e-6
+    once = "component <> component_2" if few else "component <> component_2 and (not outside_2 or id < id_2)"
+    return members.where("outside").join(others, "key").where(reached & F.expr(once)).select("id", F.col("id_2").alias("other"))
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.75, size: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -307,10 +342,10 @@ def near_duplicates(
     sizes = dict(owners.where(F.col("n").between(1, LARGEST_SMALL_SET)).groupBy("n").count().collect())
     shared = spark.sparkContext.broadcast(counts)
     job = partial(_postings, size=size, threshold=threshold, boundary=small_set_boundary(sizes, counts, threshold), shared=shared)
-    entries = texts.select("text").mapInArrow(job, "key long, part long, own long")
+    entries = texts.select("text").mapInArrow(job, "key long, part long, own long, n int, reach int")
     # From here on, the hash of a set stands for all documents that have it.
     entries = entries.selectExpr("*", "min(own) over (partition by key, part) as lead", "max(own) over (partition by key, part) as last")
-    lists = scratch.store(entries.where("lead < last or part > 0").select("key", "part", F.col("own").alias("id"), "lead").distinct())
+    lists = scratch.store(entries.where("lead < last or part > 0").select("key", "part", F.col("own").alias("id"), "lead", "n", "reach").distinct())
     # A list dealt over several tasks has a leader in each; one of them leads the others.
     heads = broadcast_small(scratch.store(lists.where("part > 0").groupBy("key").agg(F.min("lead").alias("head"))))
     lists = lists.join(heads, "key", "left").withColumn("head", F.coalesce("head", "lead"))
@@ -321,16 +356,13 @@ def near_duplicates(
     none = spark.createDataFrame([], "id long, other long")
 
     led = lists.selectExpr("id", "lead as other").unionAll(lists.where("part > 0").selectExpr("lead", "head")).where("id <> other")
-    links, roots = settle(close_pairs(led, sets, threshold, scratch), none, none.toDF("id", "component"), check, scratch)
-
-    # What is left: pairs of a list in different classes, one of them not that of the leader.
-    labelled = lists.join(roots.toDF("id", "component"), "id", "left").join(roots.toDF("head", "head_class"), "head", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id")).withColumn("outside", F.col("component") != F.coalesce("head_class", "head"))
-    labelled = scratch.store(labelled.select("key", "id", "component", "outside"))
-    outside = labelled.where("outside").select("key", "id", "component")
-    others = labelled.selectExpr("key", "id as other", "component as component_2", "outside as outside_2")
-    pairs = outside.join(others, "key").where("component <> component_2 and (not outside_2 or id < other)").select("id", "other")
-    links, roots = settle(close_pairs(pairs, sets, threshold, scratch), links, roots, check, scratch)
+    links, roots = settle(close_pairs(led, sets, threshold, scratch), none, none.toDF("id", "component"), check, scratch, (["id"], None))
+
+    # Next, members outside the leader's class meet a few others of the list, which brings most of a
+    # family together.  What is left then are pairs in different classes, one not that of the leader.
+    for few, groups in ((True, (["id"],)), (False, (["a", "b"], None))):
+        pairs = outside_pairs(scratch.store(labelled(lists, roots)), threshold, few)
+        links, roots = settle(close_pairs(pairs, sets, threshold, scratch), links, roots, check, scratch, groups)
 
     roots = roots.select(F.col("id").alias("own"), "component")
     owners = owners.join(roots, "own", "left").withColumn("component", F.coalesce("component", "own"))
