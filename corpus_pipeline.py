@@ -18,7 +18,8 @@ from sessionlake.llm.near_duplicates import near_duplicates
 from sessionlake.llm.scratch import Scratch, broadcast_small
 
 
-ROW = "row_key"
+# Made and dropped by the stages; no table brings a column of this name.
+ROW = "_corpus_pipeline_row"
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that score as toxic go; those without text stay."""
     docs = with_keys(docs)
     return without(docs, jobs.toxic_rows(docs, jobs.read(spark, data_dir, "labels"), row_col=ROW).where("predicted = 1"))
 
@@ -56,13 +58,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents with ten consecutive words of a benchmark item go; those without text stay."""
     docs = with_keys(docs)
     return without(docs, find_passages(docs, jobs.read(spark, data_dir, "benchmark"), size=10, id_col=ROW).where("size(spans) > 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix with ``taken``, the words to take of each, repetitions counted."""
-    docs = with_keys(docs)
+    """The documents of the mix with ``taken``, the words to take of each, repetitions counted.
+
+    The new columns ``size`` and ``taken`` replace those that the documents bring under these names.
+    """
+    docs = with_keys(docs).drop("size", "taken")
     taken = mix_sources(docs, jobs.source_weights(docs), share=1.5, most=2.0, id_col=ROW).select(ROW, "size", "taken").where("taken > 0")
     return docs.join(broadcast_small(taken), ROW).select(*docs.columns, "size", "taken").drop(ROW)
 
