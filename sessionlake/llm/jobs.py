@@ -6,6 +6,7 @@ Each job takes ``(spark, data_dir)`` and returns one row for each document or pa
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ TOKEN_LIMIT = 4096
 TOKENIZER = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
+SURROGATE_KEY = "spark.sessionlake.surrogateKey"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,8 +88,14 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
 
 
-def replace_personal_data(spark: SparkSession, data_dir: str, key: str = "replace this key with a secret of your own") -> DataFrame:
-    """The documents with surrogates for personal data."""
+def replace_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The documents with surrogates for personal data.
+
+    The secret key comes from the argument or the setting ``spark.sessionlake.surrogateKey``.
+    Without either, a new random one serves this call alone: surrogates then agree
+    within the result, but not with those of other runs.
+    """
+    key = key or spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
     return replace_entities(read(spark, data_dir, "documents"), key)
 
 

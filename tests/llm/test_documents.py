@@ -224,6 +224,34 @@ def test_secrets_behind_words_in_any_case(spark):
     assert [r.kinds for r in out] == [["secret"]] * len(rows) and not any(secret in r.text for r in out)
 
 
+def test_names_keep_their_person(spark):
+    # People and credentials made up for the test.
+    texts = [
+        "Frau Anna Berg came. Later Anna Berg and Frau Berg left.", "Dr. John Smith wrote; Smith's note, by John.", "господин Иван Петров и госпожа Петров",
+        "Herr O'Neil-Berg, McBerg and Bergen", "My name is Zoe Quill.", "Frau Berg",
+    ]
+    out = [r.text for r in replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    first, last, again_first, again_last, alone = re.fullmatch(r"Frau (\w+na) (\w+) came\. Later (\w+) (\w+) and Frau (\w+) left\.", out[0]).groups()
+    assert first == again_first and last == again_last == alone and out[5] == f"Frau {last}" and not {"Anna", "Berg"} & {first, last}
+    john, smith, smith_again, john_again = re.fullmatch(r"Dr\. (\w+) (\w+) wrote; (\w+)'s note, by (\w+)\.", out[1]).groups()
+    assert (john, smith) == (john_again, smith_again) and "John" not in out[1] and "Smith" not in out[1]
+    ivan, petrov, alone = re.fullmatch(r"господин ([а-яА-Я]+н) ([а-яА-Я]+) и госпожа ([а-яА-Я]+)", out[2]).groups()
+    assert petrov == alone and "Иван" not in out[2] and "Петров" not in out[2]
+    assert re.fullmatch(r"Herr \w+, McBerg and Bergen", out[3]) and "Quill" not in out[4] and "Zoe" not in out[4]
+
+
+def test_secrets_and_addresses_of_any_form(spark):
+    # Credentials and addresses made up for the test.
+    secrets = ["ab1", "ab=cdefgh", "Xy7" * 5000, "a b c d e"]
+    texts = ["password: ab1 end", "token=ab=cdefgh end", f"secret={secrets[2]} end", "{\"password\": \"a b c d e\"} end"]
+    texts += ["at fe80::1 or 2001:db8:0:0:0:0:0:7, also 2001:DB8::7 end", "it is 12:30:45, std::sort, a :: b", "password:", ""]
+    out = [r for r in replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    assert all(r.kinds == ["secret"] and secret not in r.text and r.text.endswith("end") for r, secret in zip(out, secrets)) and not any(c in out[2].text for c in ["Xy7Xy7"])
+    one, two, three = re.fullmatch(r"at (\S+) or (\S+), also (\S+) end", out[4].text).groups()
+    assert two == three != one and one.startswith("fd") and out[4].kinds == ["ip6"] * 3
+    assert [r.text for r in out[5:]] == texts[5:]
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(k, f"10.{k % 40}.{k // 40}.7") for k in range(1600)]
     texts = [r.text for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
