@@ -510,3 +510,17 @@ def batch_ingest_csv(spark: SparkSession, data_dir: str, table: str | None = Non
         fs.scratch_path(spark, "rejected"),
     )
     return run.report
+
+
+def load_csv_months(spark: SparkSession, root: str, folder: str = "exports") -> DataFrame:
+    """Load the month folders of CSV files below ``root`` one after another; return the final store."""
+    from sessionlake.plans.batch import new_table_name
+    from sessionlake.plans.csv_months import load_csv
+    from sessionlake.sources import fs
+    from sessionlake.sources.store import read_store
+
+    store, rejected, table = fs.scratch_path(spark, "store"), fs.scratch_path(spark, "rejected"), new_table_name()
+    for month in fs.list_dirs(spark, f"{root}/{folder}"):
+        load_csv(spark, store, root, f"{folder}/{month}", rejected, table)
+    rows = read_store(spark, store).withColumnRenamed("export_file", "file_name")
+    return rows.select("file_name", *[c for c in rows.columns if c not in ("file_name", "event_time_kst", "session_id", "partition_date")], "event_time_kst", "session_id", "partition_date")

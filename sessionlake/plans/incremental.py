@@ -14,8 +14,8 @@ and only days on which their session IDs move are rewritten:
 4. Stage the changed days in the store, then publish them with dynamic partition
    overwrite.  The files of all other days stay as they are.
 
-Events have no key, so an export is identified by its ``export_file``: loading an export
-again *replaces* its earlier rows, and withdrawing it replaces them by none.  That makes
+Events have no key, so an export is identified by its ``export_file``, or by the folder
+that this lies in: loading an export again *replaces* its earlier rows, and withdrawing it replaces them by none.  That makes
 the store a function of the set of exports loaded, in any order.  The store's journal
 notes each load before it is published and after.  A load that stops before its stage is
 ready changes nothing; one that stops later is completed by whichever load comes next,
@@ -122,7 +122,7 @@ def prepare_export_load(
     delivered = with_local_day(export_rows.select(*EVENT_COLUMNS), zone)
     new = delivered.where(F.col("event_time").isNotNull())
     stored = read_store(spark, store)
-    mine = F.col("export_file").eqNullSafe(F.lit(export_name))
+    mine = F.col("export_file").eqNullSafe(F.lit(export_name)) | F.coalesce(F.col("export_file").startswith(f"{export_name}/"), F.lit(False))
     known = journal.days_of_export(spark, store, export_name)
     old = stored.where(mine if known is None else mine & _any_of(known))
 

@@ -22,8 +22,11 @@ Rules:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sessionlake.operators.joins import broadcast_if_small
 from sessionlake.schema import RAW_SCHEMA
@@ -169,6 +172,31 @@ def as_events(parsed: DataFrame) -> DataFrame:
     return parsed.select(*RAW_COLUMNS, F.col("file_name").alias("export_file"))
 
 
+def file_lines(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The lines of the files under ``root/path``, with ``file_name`` relative to ``root`` (an absolute
+    path) and their place: the start of the file's block, and an id that rises within it.
+
+    Large files are split over tasks.  Store the result before numbering its lines.
+    """
+    # The path part alone, as file systems write the rest in several ways.
+    base = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    full = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    rows = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(f"{root.rstrip('/')}/{path}")
+    return rows.select(
+        F.substring(full, F.lit(len(base) + 2), F.length(full)).alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    )
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from stored :func:`file_lines`; only one row per block is ordered."""
+    blocks = stored.groupBy("file_name", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    number = F.col("before") + F.col("id") - F.col("first") + 1
+    return stored.join(broadcast_if_small(blocks), ["file_name", "start"]).select("file_name", number.alias("line_no"), "line")
+
+
 # Reading CSV files directly, with Spark's header handling and type inference.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][ 'UTC']"
 

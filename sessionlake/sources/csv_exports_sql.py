@@ -52,3 +52,8 @@ SELECT CAST(weekofyear(CAST(event_time_kst AS DATE)) AS INTEGER) AS week_number,
        min(CAST(event_time_kst AS DATE)) AS start_date, max(CAST(event_time_kst AS DATE)) AS end_date,
        count(DISTINCT user_id) AS wau_user_id, count(DISTINCT session_id) AS wau_session_id
 FROM s GROUP BY 1 ORDER BY 1"""
+
+LOAD_CSV_MONTHS = f"""{sessions_cte(source=_CSV_EVENTS)}
+SELECT file_name, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
+       event_time_kst, session_id, partition_date
+FROM s"""

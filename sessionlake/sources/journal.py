@@ -48,7 +48,10 @@ def status_of_exports(spark: SparkSession, store: str) -> DataFrame:
 
 
 def days_of_export(spark: SparkSession, store: str, export: str) -> list[str] | None:
-    """The days that hold rows of an export by its latest entry; None if the journal does not know it."""
-    known = read_journal(spark, store).where(F.col("file_name") == F.lit(export))
-    last = known.orderBy(F.desc("number")).select("days").first()
-    return None if last is None else last[0]
+    """Days that may hold rows of an export, by the latest entries on it, on folders that it lies in
+    and on files within it; None if the journal knows none of them."""
+    name, own = F.col("file_name"), F.lit(export)
+    related = (name == own) | name.startswith(F.concat(own, F.lit("/"))) | own.startswith(F.concat(name, F.lit("/")))
+    last = read_journal(spark, store).where(related).groupBy("file_name").agg(F.max_by("days", "number").alias("days"))
+    days = last.agg(F.count("*").alias("entries"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days")).first()
+    return days["days"] if days["entries"] else None
