@@ -2,13 +2,14 @@
 
 A count is stored as a level on a logarithmic scale: the filter holds the n-gram
 together with every level up to its own.  A reader asks for one level after the other
-until the filter says no.  It has the same number of bits for each entry at any size.
-A large filter is cut by n-gram hash into parts that every task can hold; the texts meet
-one part after the other, and each adds what its n-grams change in a text's score.
-
-The model has single words and pairs of frequent words.  A pair's probability is its
-discounted share of the first word's occurrences; what the discounts leave goes to all
-other words in proportion to their own probability.
+until the filter says no.  The filter has the same number of bits for each entry at any
+size.  A large one is cut by n-gram hash into parts that every task can hold; the texts
+meet one part after the other and keep the levels found so far.
+
+The model has all single words and all pairs and triples that occur more than once.  A
+longer n-gram's count, less one, is its share of its context's occurrences.  What these
+discounts and the n-grams seen once leave, which is one for each distinct word behind the
+context, goes to all words in proportion to their probability under the next shorter context.
 """
 
 from __future__ import annotations
@@ -26,25 +27,26 @@ from sessionlake.llm.scratch import Scratch
 from sessionlake.llm.words import U64, as_long, chunks, find_words, mix, word_hash
 
 END = U64(word_hash("\n"))  # ends every text; no word has this hash, for none holds a line break
-PAIR_WORDS = 4096  # most frequent words, of which pairs are counted
+ORDER = 3  # words of the longest n-grams
+KEYS = 2 * ORDER - 1  # what a token looks up: its n-grams, and the distinct words behind its contexts
 HEAD_WORDS = 1_000_000  # most words whose exact counts are sent to every task
 HELD = 1_500_000  # n-grams that a task gathers before it hands them on
-BLOCKS = 256
 PROBES = 6
-FILTER_BITS = 1 << 29  # largest part of the filter: 64 MB
-DISCOUNT = 0.6
+BLOCK_BITS = 1 << 21  # largest block of the filter
+PART_BLOCKS = 256  # most blocks that go to the tasks at once: 64 MB
+LOW = U64((1 << 32) - 1)
 
 
 def _levels() -> np.ndarray:
-    """The smallest count of each level: single steps, then steps of a tenth."""
+    """The smallest count of each level: single steps, then steps of a seventh, so that a level takes a byte."""
     out = [1]
-    while out[-1] < 1 << 50:
-        out.append(max(out[-1] + 1, out[-1] * 11 // 10))
+    while len(out) < 255:
+        out.append(max(out[-1] + 1, out[-1] * 8 // 7))
     return np.array(out)
 
 
 LEVELS = _levels()
-MIDDLE = np.r_[0.0, np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0))]
+MIDDLE = np.r_[0.0, np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), LEVELS[-1]]
 
 
 def tokens(chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +55,23 @@ def tokens(chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def ngrams(hashes: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the n-grams that end at each token, by length, and of the distinct words behind their contexts.
+
+    The upper half of an n-gram's key names its context.  A text's first word has an end
+    before it and no longer context, for which 0 stands.
+    """
+    grams, kinds = [hashes], []
+    for _ in range(1, ORDER):
+        context = np.roll(grams[-1], 1)
+        if kinds:
+            context[first[:-1]] = 0
+        own = mix(context + U64(1))
+        kinds.append((own & ~LOW) | (own >> U64(32)))
+        grams.append((own & ~LOW) | (mix(own ^ hashes) & LOW))
+    return grams, kinds
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -60,34 +79,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begin], np.add.reduceat(counts, begin)
 
 
-def _position(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Where each value stands in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[place] == values, place, -1)
-
-
-def _pairs(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the first and second word of each token's pair among ``frequent``; -1 if absent."""
-    distinct, which = np.unique(hashes, return_inverse=True)
-    own = _position(distinct, frequent)[which]
-    end = int(_position(np.array([END]), frequent)[0])
-    return np.r_[end, own[:-1]], own, which
-
-
-def _counted(batches, frequent: np.ndarray | None):
-    """Counts of words, or of pairs if ``frequent`` words are given."""
+def _counted(batches, longer: bool):
+    """Counts of single words, or of all longer n-grams."""
     keys, counts, held = [], [], 0
     emit = lambda k, n: pa.RecordBatch.from_arrays([as_long(k), pa.array(n)], ["gram", "n"])
     for batch in batches:
         for chunk in chunks(batch.column(0), 4 << 20):
-            gram, _ = tokens(chunk)
-            if frequent is not None:
-                first, second, _ = _pairs(gram, frequent)
-                both = (first >= 0) & (second >= 0)
-                gram = (first[both] * PAIR_WORDS + second[both]).astype(U64)
-            k, n = np.unique(gram, return_counts=True)
+            hashes, first = tokens(chunk)
+            found = np.concatenate(ngrams(hashes, first)[0][1:]) if longer else hashes
+            k, n = np.unique(found, return_counts=True)
             keys.append(k)
             counts.append(n)
             held += len(k)
@@ -101,33 +101,39 @@ def _counted(batches, frequent: np.ndarray | None):
         yield emit(*_summed(np.concatenate(keys), np.concatenate(counts)))
 
 
+def repeated_ngrams(counts: DataFrame) -> DataFrame:
+    """Counts of the n-grams that occur more than once, and under their contexts' keys the number of distinct words behind those."""
+    own = F.shiftrightunsigned("gram", 32)
+    kinds = F.struct(F.shiftleft(own, 32).bitwiseOR(own).alias("gram"), F.lit(1).cast("long").alias("n"), F.col("n").alias("most"))
+    itself = F.struct("gram", "n", F.col("n").alias("most"))
+    both = counts.select(F.inline(F.when(F.col("n") > 1, F.array(itself, kinds)).otherwise(F.array(kinds))))
+    return both.groupBy("gram").agg(F.sum("n").alias("n"), F.max("most").alias("most")).where("most > 1").select("gram", "n")
+
+
 class Filter(NamedTuple):
-    """Blocks of a Bloom filter from ``low`` on; an n-gram's first byte names its block."""
+    """The blocks of a Bloom filter from ``low`` on, of ``blocks`` in all; the lower half of a key names its block."""
 
     bits: np.ndarray
     size: int
     low: int
-
-    def holds(self, grams: np.ndarray) -> np.ndarray:
-        """Whether the n-grams belong to these blocks."""
-        block = (grams >> U64(56)).astype(np.int64) - self.low
-        return (block >= 0) & (block < len(self.bits) * 8 // self.size)
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The counts that the filter holds for these n-grams, in the middle of their level; 0 for those of other blocks."""
-        level, left = np.zeros(len(grams), np.int64), np.flatnonzero(self.holds(grams))
-        for k in range(1, len(LEVELS)):
+    blocks: int
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The levels that the filter holds for these n-grams; 0 for those of other blocks."""
+        block = ((grams & LOW) % U64(self.blocks)).astype(np.int64) - self.low
+        left = np.flatnonzero((block >= 0) & (block < len(self.bits) * 8 // self.size))
+        level = np.zeros(len(grams), np.uint8)
+        for k in range(1, len(LEVELS) + 1):
             if not len(left):
                 break
-            at = _places(grams[left], np.full(len(left), k), self.size)
-            base = ((grams[left] >> U64(56)).astype(np.int64) - self.low) * self.size
+            base = block[left] * self.size
             known = np.ones(len(left), dtype=bool)
-            for probe in at:
+            for probe in _places(grams[left], np.full(len(left), k), self.size):
                 bit = base + probe
                 known &= (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
             left = left[known]
             level[left] = k
-        return MIDDLE[level]
+        return level
 
 
 def _places(grams: np.ndarray, level: np.ndarray, size: int) -> list[np.ndarray]:
@@ -140,8 +146,8 @@ def _filled(batches, size: int):
     """Fill the blocks whose n-grams a task receives."""
     blocks: dict[int, np.ndarray] = {}
     for batch in batches:
-        grams, n = batch.column(0).to_numpy().view(U64), batch.column(1).to_numpy()
-        block, level = (grams >> U64(56)).astype(np.int64), np.searchsorted(LEVELS, n, "right")
+        block, grams, n = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(U64), batch.column(2).to_numpy()
+        level = np.searchsorted(LEVELS, n, "right")
         for own in np.unique(block):
             mine = np.flatnonzero(block == own)
             bits = blocks.setdefault(int(own), np.zeros(size, dtype=bool))
@@ -150,74 +156,75 @@ def _filled(batches, size: int):
             for at in _places(np.repeat(grams[mine], many), each, size):
                 bits[at] = True
     packed = [np.packbits(b, bitorder="little").tobytes() for b in blocks.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array(packed, pa.binary())], ["block", "bits"])
+    yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int64()), pa.array(packed, pa.binary())], ["block", "bits"])
 
 
 def build_filters(grams: DataFrame) -> Iterator[Filter]:
     """The parts of the filter of all n-grams (gram, n), with about 10 bits for each level of each."""
     limits = F.array(*[F.lit(int(x)) for x in LEVELS])
     entries = grams.agg(F.sum(F.size(F.filter(limits, lambda x: x <= F.col("n"))))).first()[0] or 1
-    size = max(64, 10 * entries // BLOCKS // 8 * 8)
-    many = min(BLOCKS, max(1, FILTER_BITS // size))
-    dealt = grams.select("gram", "n", F.shiftrightunsigned("gram", 56).alias("block"))
-    for low in range(0, BLOCKS, many):
-        own = dealt.where(F.col("block").between(low, low + many - 1)).repartition(BLOCKS // 4, "block")
-        bits = np.zeros((min(many, BLOCKS - low), size // 8), np.uint8)
-        for block, part in own.select("gram", "n").mapInArrow(partial(_filled, size=size), "block int, bits binary").collect():
+    blocks = max(64, -(-10 * entries // BLOCK_BITS))
+    size = max(64, -(-10 * entries // blocks // 8) * 8)
+    dealt = grams.select((F.col("gram").bitwiseAND(int(LOW)) % blocks).alias("block"), "gram", "n")
+    for low in range(0, blocks, PART_BLOCKS):
+        many = min(PART_BLOCKS, blocks - low)
+        own = dealt.where(F.col("block").between(low, low + many - 1)).repartition(max(1, many // 4), "block")
+        bits = np.zeros((many, size // 8), np.uint8)
+        for block, part in own.mapInArrow(partial(_filled, size=size), "block long, bits binary").toLocalIterator():
             bits[block - low] = np.frombuffer(part, np.uint8)
-        yield Filter(bits.reshape(-1), size, low)
+        yield Filter(bits.reshape(-1), size, low, blocks)
 
 
 class Model(NamedTuple):
     filter: Filter
-    frequent: np.ndarray  # sorted hashes of the words that pairs are made of
-    spread: np.ndarray  # factor on a word's own probability behind each frequent word
-    often: np.ndarray  # counts of the frequent words
     total: float  # N + V + 1
     head: np.ndarray  # sorted hashes of words with exact counts
     exact: np.ndarray
 
 
-def pair_grams(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix((first * PAIR_WORDS + second + 1).astype(U64))
-
-
-def log_probabilities(hashes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What this part of the filter adds to the log10 probability of each token, and exact counts by token (-1: not in the head).
-
-    The part with a word adds its probability without a pair; the part with its pair adds
-    the difference.  That takes no other part, for words in pairs have known counts.
-    """
-    first, second, which = _pairs(hashes, model.frequent)
-    distinct = np.zeros(which.max() + 1, U64)
-    distinct[which] = hashes
-    n, known = model.filter.counts(distinct), _position(distinct, model.frequent)
-    n[known >= 0] = MIDDLE[np.searchsorted(LEVELS, model.often[known[known >= 0]], "right")]
-    p = ((n + 1) / model.total)[which]
-    after = first >= 0
-    p[after] *= model.spread[first[after]]
-    alone = np.log10(np.minimum(p, 1))
-    logs = np.where(model.filter.holds(distinct)[which], alone, 0.0)
-    both = np.flatnonzero(after & (second >= 0))
-    keys, own = np.unique(first[both] * PAIR_WORDS + second[both], return_inverse=True)
-    n = model.filter.counts(pair_grams(keys // PAIR_WORDS, keys % PAIR_WORDS))[own]
-    seen = n > 1
-    paired = both[seen]
-    logs[paired] += np.log10(np.minimum((n[seen] - DISCOUNT) / model.often[first[paired]], 1)) - alone[paired]
-    place = _position(distinct, model.head)
-    exact = np.where(place >= 0, model.exact[place], -1) if len(model.exact) else place
-    return logs, exact[which], which
-
-
-def _added(batches, shared):
-    """The rows with what one part of the filter adds to their scores."""
+def look_up(hashes: np.ndarray, first: np.ndarray, part: Filter, earlier: pa.Array) -> np.ndarray:
+    """Levels of all that each token looks up (KEYS rows), with those that ``earlier`` parts of the filter gave its text."""
+    grams, kinds = ngrams(hashes, first)
+    keys, which = np.unique(np.concatenate(grams + kinds), return_inverse=True)
+    levels = part.levels(keys)[which].reshape(KEYS, -1)
+    if earlier.null_count:
+        return levels
+    known = [np.frombuffer(own.as_buffer(), np.uint8).reshape(KEYS, -1) for own in earlier]
+    return np.maximum(levels, np.concatenate(known, axis=1))
+
+
+def log_probabilities(levels: np.ndarray, first: np.ndarray, total: float) -> np.ndarray:
+    """The log10 probability of each token."""
+    n = MIDDLE[levels]
+    p = (n[0] + 1) / total
+    for k in range(1, ORDER):
+        context, kinds = np.roll(n[k - 1], 1), n[ORDER + k - 1]
+        if k > 1:
+            context[first[:-1]] = 0
+        known = (context > 0) & (kinds > 0)
+        own = np.maximum(n[k][known] - 1, 0)
+        p[known] = (own + kinds[known] * p[known]) / np.maximum(context[known], own + kinds[known])
+    return np.log10(np.minimum(p, 1))
+
+
+def _looked_up(batches, shared):
+    """The rows with the levels that one more part of the filter gives their tokens."""
     for batch in batches:
-        score = batch.column(3).to_numpy().copy()
+        found = []
         for chunk in chunks(batch.column(2)):
             hashes, first = tokens(chunk)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            score[chunk.start : chunk.stop] += np.bincount(text, log_probabilities(hashes, shared.value)[0], len(first) - 1)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(score)], batch.schema.names)
+            levels = look_up(hashes, first, shared.value, batch.column(3)[chunk.start : chunk.stop])
+            found += [levels[:, a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, batch.schema.field(3).type)], batch.schema.names)
+
+
+def _exact_counts(hashes: np.ndarray, model: Model) -> np.ndarray:
+    """Exact counts of the words; -1 for those that the task lacks."""
+    if not len(model.head):
+        return np.full(len(hashes), -1)
+    distinct, which = np.unique(hashes, return_inverse=True)
+    place = np.minimum(np.searchsorted(model.head, distinct), len(model.head) - 1)
+    return np.where(model.head[place] == distinct, model.exact[place], -1)[which]
 
 
 def _scored(batches, shared):
@@ -227,18 +234,18 @@ def _scored(batches, shared):
     model, row = shared.value, TaskContext.get().partitionId() << 40
     names = ["row", "id", "held_out", "n_tokens", "n_known", "log_counts", "score", "word"]
     for batch in batches:
-        n, known, logs = (np.zeros(batch.num_rows, t) for t in (np.int64, np.int64, float))
-        score = batch.column(3).to_numpy().copy()
+        n, known, logs, score = (np.zeros(batch.num_rows, t) for t in (np.int64, np.int64, float, float))
         rows, missing = row + np.arange(batch.num_rows), []
         for chunk in chunks(batch.column(2)):
             hashes, first = tokens(chunk)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            p, exact, _ = log_probabilities(hashes, model)
             at, many = slice(chunk.start, chunk.stop), len(first) - 1
+            text = np.repeat(np.arange(many), np.diff(first))
+            exact = _exact_counts(hashes, model)
+            levels = look_up(hashes, first, model.filter, batch.column(3)[at])
             n[at] = np.diff(first)
             known[at] = np.bincount(text, exact > 0, many)
             logs[at] = np.bincount(text, np.log10(np.maximum(exact, 0) + 1), many)
-            score[at] += np.bincount(text, p, many)
+            score[at] = np.bincount(text, log_probabilities(levels, first, model.total), many)
             rare = exact < 0
             missing.append((rows[text[rare] + chunk.start], hashes[rare]))
         row += batch.num_rows
@@ -263,39 +270,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "model")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     train = rows.where(~F.col("held_out")).select("text")
-    count = lambda frequent: train.mapInArrow(partial(_counted, frequent=frequent), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    words = scratch.store(count(None))
+    count = lambda longer: train.mapInArrow(partial(_counted, longer=longer), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    words = scratch.store(count(False))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = float(total + distinct + 1)
-
-    top = words.orderBy(F.desc("n"), "gram").limit(PAIR_WORDS).collect()
-    top = sorted((r.gram & (1 << 64) - 1, r.n) for r in top)
-    frequent, often = np.array([t[0] for t in top], U64), np.array([t[1] for t in top], float)
-    pairs = scratch.store(count(frequent).where("n > 1"))
-    # What each frequent word's pairs hold, and what their second words would get without them.
-    places = spark.createDataFrame([(k, float((n + 1) / size)) for k, n in enumerate(often)] or [(0, 0.0)], "second int, own double")
-    first, second = F.floor(F.col("gram") / PAIR_WORDS).cast("int"), (F.col("gram") % PAIR_WORDS).cast("int")
-    sums = pairs.select(first.alias("first"), second.alias("second"), "n").join(F.broadcast(places), "second")
-    spread = np.ones(len(often))
-    for k, held, own in sums.groupBy("first").agg(F.sum(F.col("n") - DISCOUNT), F.sum("own")).collect():
-        spread[k] = max(1 - held / often[k], 1e-6) / max(1 - own, 1e-6)
-
-    def named(batches):
-        for b in batches:
-            keys = b.column(0).to_numpy()
-            yield pa.RecordBatch.from_arrays([as_long(pair_grams(keys // PAIR_WORDS, keys % PAIR_WORDS)), b.column(1)], ["gram", "n"])
-
-    # All parts of the filter but the last add to the scores here.
-    kind = dict(rows.dtypes)["id"]
-    rows, texts, none = rows.withColumn("score", F.lit(0.0)), Scratch(spark, "texts"), np.zeros(0, U64)
-    held = None
-    for part in build_filters(words.unionAll(pairs.mapInArrow(named, "gram long, n long"))):
-        if held is not None:
-            shared = spark.sparkContext.broadcast(Model(held, frequent, spread, often, size, none, none))
-            rows = texts.store(rows.mapInArrow(partial(_added, shared=shared), f"id {kind}, held_out boolean, text string, score double"))
+    longer = scratch.store(repeated_ngrams(count(True)))
+
+    # All parts of the filter but the last leave their levels with the texts here.
+    kind, texts, part = dict(rows.dtypes)["id"], Scratch(spark, "texts"), None
+    rows = rows.withColumn("levels", F.lit(None).cast("binary"))
+    for following in build_filters(words.unionAll(longer)):
+        if part is not None:
+            shared = spark.sparkContext.broadcast(part)
+            rows = texts.store(rows.mapInArrow(partial(_looked_up, shared=shared), f"id {kind}, held_out boolean, text string, levels binary"))
             texts.clear(keep=1)
             shared.destroy()
-        held = part
+        part = following
 
     # Exact counts of the most frequent words go to the tasks; the others are joined.
     sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().orderBy(F.desc("k")).collect()
@@ -304,7 +294,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     table = words.where(F.col("n") >= least).toArrow()
     head, exact = table.column("gram").to_numpy().view(U64), table.column("n").to_numpy()
     order = np.argsort(head)
-    shared = spark.sparkContext.broadcast(Model(held, frequent, spread, often, size, head[order], exact[order]))
+    shared = spark.sparkContext.broadcast(Model(part, size, head[order], exact[order]))
     schema = f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, log_counts double, score double, word long"
     scored = scratch.store(rows.mapInArrow(partial(_scored, shared=shared), schema))
     texts.clear()

@@ -162,10 +162,35 @@ def test_model_scores(docs, texts, empty, monkeypatch, head):
 
 def test_model_scores_do_not_depend_on_filter_parts(docs, monkeypatch):
     whole = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()}
-    monkeypatch.setattr(language_model, "FILTER_BITS", 1 << 14)
+    monkeypatch.setattr(language_model, "PART_BLOCKS", 40)
     assert {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()} == pytest.approx(whole)
 
 
+def test_model_follows_interpolated_counts(docs, texts):
+    """Scores come close to those of exact counts: the filter keeps counts to a seventh."""
+    tokens = [["\n", *words(t), "\n"] for t in texts]
+    ending = lambda own, k: [tuple(own[k - n : k + 1]) for n in range(3) if n <= k]
+    seen = collections.Counter(g for row, own in enumerate(tokens) if row % 4 for k in range(1, len(own)) for g in ending(own, k))
+    behind = collections.defaultdict(set)
+    for gram in seen:
+        behind[gram[:-1]].add(gram)
+    total = sum(n for g, n in seen.items() if len(g) == 1)
+    size = total + sum(len(g) == 1 for g in seen) + 1
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 1) / size
+        rest, context = probability(gram[1:]), gram[:-1]
+        if max((seen[g] for g in behind[context]), default=0) < 2:
+            return rest
+        return (max(seen[gram] - 1, 0) + len(behind[context]) * rest) / seen[context]
+
+    for row in score_texts(docs, F.col("doc_id") % 4 == 0).collect():
+        own = tokens[row.doc_id]
+        exact = sum(math.log10(probability(ending(own, k)[-1])) for k in range(1, len(own)))
+        assert row.score == pytest.approx(exact, rel=0.03, abs=0.2)
+
+
 def test_mix_meets_targets(spark, docs, texts, empty):
     weights = spark.createDataFrame([("s0", 3), ("s1", 1), ("s2", 2), (None, 0)], "source string, weight int")
     rows = mix_sources(docs, weights, share=1.2, most=2.0).collect()
