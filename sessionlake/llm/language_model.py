@@ -55,6 +55,14 @@ def tokens(chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def _context(grams: np.ndarray) -> np.ndarray:
+    return mix(grams + U64(1))
+
+
+def _kinds(own: np.ndarray) -> np.ndarray:
+    return (own & ~LOW) | (own >> U64(32))
+
+
 def ngrams(hashes: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Keys of the n-grams that end at each token, by length, and of the distinct words behind their contexts.
 
@@ -66,8 +74,8 @@ def ngrams(hashes: np.ndarray, first: np.ndarray) -> tuple[list[np.ndarray], lis
         context = np.roll(grams[-1], 1)
         if kinds:
             context[first[:-1]] = 0
-        own = mix(context + U64(1))
-        kinds.append((own & ~LOW) | (own >> U64(32)))
+        own = _context(context)
+        kinds.append(_kinds(own))
         grams.append((own & ~LOW) | (mix(own ^ hashes) & LOW))
     return grams, kinds
 
@@ -101,13 +109,24 @@ def _counted(batches, longer: bool):
         yield emit(*_summed(np.concatenate(keys), np.concatenate(counts)))
 
 
-def repeated_ngrams(counts: DataFrame) -> DataFrame:
-    """Counts of the n-grams that occur more than once, and under their contexts' keys the number of distinct words behind those."""
+def _as_contexts(batches):
+    """N-grams under the keys that they have as contexts."""
+    for batch in batches:
+        own = _context(batch.column(0).to_numpy().view(U64))
+        yield pa.RecordBatch.from_arrays([as_long(_kinds(own)), batch.column(1)], ["gram", "n"])
+
+
+def count_kinds(words: DataFrame, longer: DataFrame) -> DataFrame:
+    """The number of distinct words behind each context that has a repeated one.
+
+    That is the context's own count less all further occurrences of its repeated n-grams, so
+    those seen once need not be gathered by context.
+    """
+    contexts = words.unionAll(longer).mapInArrow(_as_contexts, "gram long, n long").withColumn("further", F.lit(None).cast("long"))
     own = F.shiftrightunsigned("gram", 32)
-    kinds = F.struct(F.shiftleft(own, 32).bitwiseOR(own).alias("gram"), F.lit(1).cast("long").alias("n"), F.col("n").alias("most"))
-    itself = F.struct("gram", "n", F.col("n").alias("most"))
-    both = counts.select(F.inline(F.when(F.col("n") > 1, F.array(itself, kinds)).otherwise(F.array(kinds))))
-    return both.groupBy("gram").agg(F.sum("n").alias("n"), F.max("most").alias("most")).where("most > 1").select("gram", "n")
+    repeated = longer.select(F.shiftleft(own, 32).bitwiseOR(own), F.lit(0).cast("long"), F.col("n") - 1)
+    both = contexts.unionAll(repeated).groupBy("gram").agg(F.sum("n").alias("n"), F.sum("further").alias("further"))
+    return both.select("gram", (F.col("n") - F.col("further")).alias("n")).where("n > 0")
 
 
 class Filter(NamedTuple):
@@ -274,12 +293,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     words = scratch.store(count(False))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = float(total + distinct + 1)
-    longer = scratch.store(repeated_ngrams(count(True)))
+    longer = scratch.store(count(True).where("n > 1"))
+    kinds = scratch.store(count_kinds(words, longer))
 
     # All parts of the filter but the last leave their levels with the texts here.
     kind, texts, part = dict(rows.dtypes)["id"], Scratch(spark, "texts"), None
     rows = rows.withColumn("levels", F.lit(None).cast("binary"))
-    for following in build_filters(words.unionAll(longer)):
+    for following in build_filters(words.unionAll(longer).unionAll(kinds)):
         if part is not None:
             shared = spark.sparkContext.broadcast(part)
             rows = texts.store(rows.mapInArrow(partial(_looked_up, shared=shared), f"id {kind}, held_out boolean, text string, levels binary"))
