@@ -31,6 +31,8 @@ ORDER = 3  # words of the longest n-grams
 KEYS = 2 * ORDER - 1  # what a token looks up: its n-grams, and the distinct words behind its contexts
 HEAD_WORDS = 1_000_000  # most words whose exact counts are sent to every task
 HELD = 1_500_000  # n-grams that a task gathers before it hands them on
+BUCKET = 2_000_000  # n-grams that are counted together, about
+BITS = 10  # of the filter, for each level of each n-gram
 PROBES = 6
 BLOCK_BITS = 1 << 21  # largest block of the filter
 PART_BLOCKS = 256  # most blocks that go to the tasks at once: 64 MB
@@ -87,15 +89,12 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[begin], np.add.reduceat(counts, begin)
 
 
-def _counted(batches, longer: bool):
-    """Counts of single words, or of all longer n-grams."""
+def _gathered(batches, find):
+    """Sorted keys and counts of what ``find`` names in the texts, at most about HELD at a time."""
     keys, counts, held = [], [], 0
-    emit = lambda k, n: pa.RecordBatch.from_arrays([as_long(k), pa.array(n)], ["gram", "n"])
     for batch in batches:
         for chunk in chunks(batch.column(0), 4 << 20):
-            hashes, first = tokens(chunk)
-            found = np.concatenate(ngrams(hashes, first)[0][1:]) if longer else hashes
-            k, n = np.unique(found, return_counts=True)
+            k, n = np.unique(find(*tokens(chunk)), return_counts=True)
             keys.append(k)
             counts.append(n)
             held += len(k)
@@ -103,10 +102,48 @@ def _counted(batches, longer: bool):
                 k, n = _summed(np.concatenate(keys), np.concatenate(counts))
                 keys, counts, held = [k], [n], len(k)
                 if held > HELD // 2:
-                    yield emit(k, n)
+                    yield k, n
                     keys, counts, held = [], [], 0
     if held:
-        yield emit(*_summed(np.concatenate(keys), np.concatenate(counts)))
+        yield _summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def _counted_words(batches):
+    for k, n in _gathered(batches, lambda hashes, first: hashes):
+        yield pa.RecordBatch.from_arrays([as_long(k), pa.array(n)], ["gram", "n"])
+
+
+def _swapped(grams: np.ndarray) -> np.ndarray:
+    """Keys with their halves exchanged: the lower half spreads evenly, the upper one gathers behind frequent contexts."""
+    return (grams << U64(32)) | (grams >> U64(32))
+
+
+def _packed(batches, buckets: int):
+    """Longer n-grams by bucket, as differences of sorted keys.
+
+    Most n-grams occur once, so nearly every token has to be sent.  The bytes of all
+    differences are laid out by place: the leading ones are zeros, which compress to nothing.
+    """
+    for k, n in _gathered(batches, lambda hashes, first: _swapped(np.concatenate(ngrams(hashes, first)[0][1:]))):
+        bucket = ((k >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
+        begin = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        rows = [
+            [np.diff(own, prepend=U64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), many.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]
+            for own, many in zip(np.split(k, begin[1:]), np.split(n, begin[1:]), strict=True)
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[begin]), *[pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]], ["bucket", "grams", "n"])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(own.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1) for own in column]
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """The n-grams of a bucket that occur more than once."""
+    keys = [np.cumsum(own, dtype=U64) for own in _unpacked(table.column("grams"), "<u8")]
+    k, n = _summed(np.concatenate(keys), np.concatenate(_unpacked(table.column("n"), "<u4")).astype(np.int64))
+    return pa.table([as_long(_swapped(k[n > 1])), pa.array(n[n > 1])], ["gram", "n"])
 
 
 def _as_contexts(batches):
@@ -179,11 +216,11 @@ def _filled(batches, size: int):
 
 
 def build_filters(grams: DataFrame) -> Iterator[Filter]:
-    """The parts of the filter of all n-grams (gram, n), with about 10 bits for each level of each."""
+    """The parts of the filter of all n-grams (gram, n), with about BITS bits for each level of each."""
     limits = F.array(*[F.lit(int(x)) for x in LEVELS])
     entries = grams.agg(F.sum(F.size(F.filter(limits, lambda x: x <= F.col("n"))))).first()[0] or 1
-    blocks = max(64, -(-10 * entries // BLOCK_BITS))
-    size = max(64, -(-10 * entries // blocks // 8) * 8)
+    blocks = max(64, -(-BITS * entries // BLOCK_BITS))
+    size = max(64, -(-BITS * entries // blocks // 8) * 8)
     dealt = grams.select((F.col("gram").bitwiseAND(int(LOW)) % blocks).alias("block"), "gram", "n")
     for low in range(0, blocks, PART_BLOCKS):
         many = min(PART_BLOCKS, blocks - low)
@@ -289,11 +326,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "model")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     train = rows.where(~F.col("held_out")).select("text")
-    count = lambda longer: train.mapInArrow(partial(_counted, longer=longer), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    words = scratch.store(count(False))
+    words = scratch.store(train.mapInArrow(_counted_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = float(total + distinct + 1)
-    longer = scratch.store(count(True).where("n > 1"))
+    packed = train.mapInArrow(partial(_packed, buckets=(ORDER - 1) * total // BUCKET + 1), "bucket long, grams binary, n binary")
+    longer = scratch.store(packed.groupBy("bucket").applyInArrow(_repeated, "gram long, n long"))
     kinds = scratch.store(count_kinds(words, longer))
 
     # All parts of the filter but the last leave their levels with the texts here.

@@ -166,8 +166,11 @@ def test_model_scores_do_not_depend_on_filter_parts(docs, monkeypatch):
     assert {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()} == pytest.approx(whole)
 
 
-def test_model_follows_interpolated_counts(docs, texts):
-    """Scores come close to those of exact counts: the filter keeps counts to a seventh."""
+def test_model_follows_interpolated_counts(docs, texts, monkeypatch):
+    """Scores come close to those of exact counts: the filter keeps counts to a seventh, and with many bits makes nothing up."""
+    monkeypatch.setattr(language_model, "BITS", 60)
+    monkeypatch.setattr(language_model, "BUCKET", 3000)
+    monkeypatch.setattr(language_model, "HELD", 2000)
     tokens = [["\n", *words(t), "\n"] for t in texts]
     ending = lambda own, k: [tuple(own[k - n : k + 1]) for n in range(3) if n <= k]
     seen = collections.Counter(g for row, own in enumerate(tokens) if row % 4 for k in range(1, len(own)) for g in ending(own, k))
