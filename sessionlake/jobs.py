@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.operators import activity, calendar, exports, funnel, sessions
+from sessionlake.operators import activity, automation, calendar, exports, funnel, sessions
 from sessionlake.functions.time import second_floor
 from sessionlake.operators.calendar import first_rows, with_iso_week, with_local_day
 
@@ -237,6 +237,17 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.abandoned_carts(_located_sessions(spark, data_dir))
 
 
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that keep up a pace of events that people do not."""
+    return automation.automated_accounts(shop_events(spark, data_dir))
+
+
+def wau_without_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly users and sessions, automated accounts left out."""
+    people = automation.without_automated_accounts(_located_sessions(spark, data_dir))
+    return activity.weekly_activity(people, sessions=True, by_iso_year=True)
+
+
 # ---- exports ---------------------------------------------------------------
 
 
@@ -419,6 +430,14 @@ def load_change_report(spark: SparkSession, data_dir: str, export: str = "events
     return incremental.change_report(spark, store, result)
 
 
+def wau_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly users and sessions that each export sets or changes when it is loaded."""
+    from sessionlake.plans.restatements import load_with_restatements
+    from sessionlake.sources import fs
+
+    return load_with_restatements(spark, fs.scratch_path(spark, "store"), shop_events(spark, data_dir), read_table(spark, data_dir, "export_files"))
+
+
 def erase_inactive_users(spark: SparkSession, data_dir: str, cutoff_day: str = "20261201") -> DataFrame:
     """A published store without the accounts that have no event since the cutoff day."""
     from sessionlake.plans.batch import new_table_name

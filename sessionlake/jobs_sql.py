@@ -274,3 +274,33 @@ ABANDONED_CARTS = f"""{_STEPS}, x AS (SELECT * FROM e WHERE user_id IS NOT NULL
 c AS (SELECT user_id, product_id, max(event_time) AS last_cart_time, arg_max(session_id, event_time) AS session_id FROM x WHERE step = 'cart' GROUP BY 1, 2)
 SELECT * FROM c WHERE NOT EXISTS (
   FROM x WHERE x.user_id = c.user_id AND x.product_id = c.product_id AND step IN ('purchase', 'remove_from_cart') AND event_time >= last_cart_time)"""
+
+AUTOMATED_ACCOUNTS = """
+WITH m AS (
+  SELECT user_id, date_trunc('minute', event_time) AS minute, count(*) AS n FROM shop_events
+  WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS events, count(*) AS active_minutes, count(*) FILTER (n >= 5) AS fast_minutes, max(n) AS most_in_a_minute
+FROM m GROUP BY 1 HAVING count(*) >= 20 AND count(*) FILTER (n >= 5) >= 0.5 * count(*)"""
+
+WAU_WITHOUT_AUTOMATED_ACCOUNTS = f"""{sessions_cte()}
+SELECT {_ISO.format("event_time_kst")}, min(CAST(event_time_kst AS DATE)) AS start_date, max(CAST(event_time_kst AS DATE)) AS end_date, {USERS}, {SESSIONS}
+FROM s WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM ({AUTOMATED_ACCOUNTS})) GROUP BY 1, 2 ORDER BY 1, 2"""
+
+# Every load's store is sessionized from all rows loaded until then.
+WAU_RESTATEMENTS = f"""
+WITH f AS (SELECT file_name, row_number() OVER (ORDER BY exported_at, file_name) AS load FROM export_files),
+t AS (
+  SELECT l.load, l.file_name, user_id, event_time
+  FROM shop_events JOIN f ON export_file = f.file_name JOIN f l ON l.load >= f.load WHERE event_time IS NOT NULL
+), g AS (
+  SELECT *, epoch(date_trunc('second', event_time))
+            - epoch(date_trunc('second', lag(event_time) OVER (PARTITION BY load, user_id ORDER BY event_time))) AS gap FROM t
+), s AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap >= 300) OVER (PARTITION BY load, user_id ORDER BY event_time) AS ordinal FROM g
+), w AS (
+  SELECT load, file_name, {_ISO.format("event_time + INTERVAL 9 HOUR")}, count(DISTINCT user_id) AS users,
+         count(DISTINCT concat_ws('_', user_id, ordinal)) AS sessions
+  FROM s GROUP BY ALL
+), b AS (SELECT *, lag(users) OVER x AS users_before, lag(sessions) OVER x AS sessions_before FROM w WINDOW x AS (PARTITION BY iso_year, week_number ORDER BY load))
+SELECT file_name, iso_year, week_number, users_before, users, sessions_before, sessions FROM b
+WHERE users IS DISTINCT FROM users_before OR sessions IS DISTINCT FROM sessions_before ORDER BY load, iso_year, week_number"""
