@@ -182,19 +182,22 @@ class Filter(NamedTuple):
         for k in range(1, len(LEVELS) + 1):
             if not len(left):
                 break
-            base = block[left] * self.size
-            known = np.ones(len(left), dtype=bool)
-            for probe in _places(grams[left], np.full(len(left), k), self.size):
-                bit = base + probe
-                known &= (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            left = left[known]
+            seed, step = _seeds(grams[left], np.full(len(left), k))
+            for probe in range(PROBES):  # most n-grams that are not there fail at the first ones
+                bit = block[left] * self.size + ((seed + U64(probe) * step) % U64(self.size)).astype(np.int64)
+                known = (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                left, seed, step = left[known], seed[known], step[known]
             level[left] = k
         return level
 
 
-def _places(grams: np.ndarray, level: np.ndarray, size: int) -> list[np.ndarray]:
+def _seeds(grams: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     seed = mix(grams + level.astype(U64) * U64(0x9E3779B97F4A7C15))
-    step = mix(seed) | U64(1)
+    return seed, mix(seed) | U64(1)
+
+
+def _places(grams: np.ndarray, level: np.ndarray, size: int) -> list[np.ndarray]:
+    seed, step = _seeds(grams, level)
     return [((seed + U64(k) * step) % U64(size)).astype(np.int64) for k in range(PROBES)]
 
 
