@@ -26,7 +26,7 @@ from sessionlake.operators.sessions import DEFAULT_GAP, null_time_rows, session_
 from sessionlake.sources import fs
 from sessionlake.sources.catalog import create_external_table
 from sessionlake.sources.csv_exports import RAW_COLUMNS, as_events, classify_lines, file_headers
-from sessionlake.sources.store import WriteResult, resumable_write, sessionize_located, write_state
+from sessionlake.sources.store import WriteResult, resumable_write, rows_by_day, write_state
 
 
 @dataclass
@@ -61,8 +61,8 @@ def run_batch(
         rejected.write.mode("overwrite").parquet(quarantine)
         rejected = spark.read.schema(rejected.schema).parquet(quarantine)
     located = with_local_day(events.where(F.col("event_time").isNotNull()), zone)
-    rows = sessionize_located(located, gap_seconds)
-    written = resumable_write(rows, spark, store, day_rows=located)
+    rows = rows_by_day(events, gap_seconds, zone)
+    written = resumable_write(rows, spark, store, day_rows=located, rebalance=False)
     if written.written_days:
         state = session_state(located, gap_seconds, zone)
         write_state(state.where(F.col("partition_date").isin(written.written_days)), store)

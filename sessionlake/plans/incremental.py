@@ -31,9 +31,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.functions.ids import session_id
 from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
-from sessionlake.operators.sessions import DEFAULT_GAP, of_users, relabel, second_labels, sessionize, state_of_labels
+from sessionlake.operators.sessions import DEFAULT_GAP, label_by_day, of_users, relabel, second_labels, state_of_labels
 from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from sessionlake.sources import fs, journal
 from sessionlake.sources.catalog import sync_partitions
@@ -48,6 +49,8 @@ from sessionlake.sources.store import (
     publish_own,
     read_store,
     require_store_schema,
+    rows_by_day,
+    slices_of,
     stage_days,
     state_path,
 )
@@ -81,9 +84,8 @@ def stage_tail(
     makes the publish a plain copy of finished files.
     """
     carry = carry_before(spark, store, first_day)
-    located = with_local_day(tail_raw.where(F.col("event_time").isNotNull()), zone)
-    rows = sessionize(located, gap_seconds, carry=carry, ordinal=ORDINAL).select(*STORED_COLUMNS, ORDINAL)
-    return stage_days(rows, store, replaced=[d for d in day_dirs(spark, store) if d >= first_day])
+    rows = rows_by_day(tail_raw, gap_seconds, zone, carry, ordinal=True)
+    return stage_days(rows, store, replaced=[d for d in day_dirs(spark, store) if d >= first_day], rebalance=False)
 
 
 def write_quarantine(rows: DataFrame, path: str, key: str) -> None:
@@ -158,7 +160,9 @@ def prepare_export_load(
         days = moved | renumbered.keys()
         new = new.withColumn("session_id", F.lit(None).cast("string")).select(*STORED_COLUMNS)
         rows = stored.where(_any_of(days) & ~mine).select(*STORED_COLUMNS).unionByName(new.where(_any_of(days)))
-        rows = relabel(rows, labels, "new_id").withColumn("session_id", F.col("new_id")).select(*STORED_COLUMNS)
+        rows = label_by_day(rows, labels, zone, slices_of(rows.select(DAY_KEY)), ordinal=ORDINAL)
+        own_id = F.coalesce(F.when(F.col(ORDINAL).isNotNull(), session_id(F.col("user_id"), F.col(ORDINAL))), "session_id")
+        rows = rows.withColumn("session_id", own_id).select(*STORED_COLUMNS)
 
         # A day stored without session state stays so: what its other users reached is not known.
         with_state = set(day_dirs(spark, state_path(store)))
@@ -167,7 +171,7 @@ def prepare_export_load(
         if continued:
             kept = spark.read.schema(STATE_SCHEMA).parquet(state_path(store)).where(_any_of(continued))
             state = state.unionByName(of_users(kept, users, others=True))
-        stage = stage_days(rows, store, replaced=sorted(days & set(stored_before)), state=state, entry=entry)
+        stage = stage_days(rows, store, replaced=sorted(days & set(stored_before)), rebalance=False, state=state, entry=entry)
     return stage, [(d, now.get(d, (0, ""))[0], renumbered.get(d, 0)) for d in sorted(days)]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
 
 import pytest
@@ -146,3 +147,17 @@ def test_write_events_keeps_session_state_for_every_day(spark, sf001, tmp_dir):
     via_state = carry_before(spark, path, "20261215").select("user_id", sec, "sessions")
     via_rows = carryover_state(read_store(spark, path), "20261215").select("user_id", sec, "sessions")
     assert multiset(via_state.collect()) == multiset(via_rows.collect())
+
+
+def test_rows_for_the_store_are_shuffled_once(spark, capsys, monkeypatch):
+    monkeypatch.setattr(store, "SLICE_ROWS", 3)  # cuts the larger of the two days
+    made = [(u, f"2026-12-0{d} 1{h}:00:0{s}.5", f"s{h}") for u in (1, 2, None) for d in (1, 2) for h in (1, 4, 7) for s in (0, 0, 4)] + [(1, None, "x")]
+    events = spark.createDataFrame(made, "user_id long, at string, user_session string").selectExpr(
+        "cast(at as timestamp_ntz) event_time", "'view' event_type", "1 product_id", "2L category_id", "'c' category_code",
+        "'b' brand", "1.5D price", "user_id", "user_session", "'e.csv' export_file",
+    )
+    rows = store.rows_by_day(events)
+    rows.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffles and sum("user_session" in columns for columns in shuffles) == 1
+    assert multiset(rows.collect()) == multiset(stored_rows(events).collect())
