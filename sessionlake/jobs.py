@@ -459,9 +459,11 @@ def merge_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from sessionlake.sources import fs
     from sessionlake.sources.store import read_store, rows_by_day, write_days
 
-    events = exports.merge_resent(shop_events(spark, data_dir).where(F.col("event_time").isNotNull()))
-    store = fs.scratch_path(spark, "merged")
-    write_days(rows_by_day(events), store, rebalance=False)
+    merged, store = exports.merge_resent(shop_events(spark, data_dir).where(F.col("event_time").isNotNull())), fs.scratch_path(spark, "merged")
+    with fs.scratch_tables(spark) as keep:
+        # Finding days and sessions reads the events several times; they are merged once.
+        events = keep(merged, "events")
+        write_days(rows_by_day(events), store, rebalance=False)
     return read_store(spark, store, stored_schema_for(events.schema))
 
 

@@ -65,10 +65,10 @@ def merge_resent(events: DataFrame, export: str = "export_file") -> DataFrame:
     Rows are copies if they are equal in every other column, nulls included.  Copies within
     one export are events of their own.  So of each set of copies as many rows stay as the
     export with most of them has, whatever the order of the exports, and merging one of
-    them again changes nothing.  Counts are partial aggregates, so rows that an account
-    repeats very often do not gather in one task.
+    them again changes nothing.  One shuffle brings the copies of a row together for both
+    counts; a task holds each row once for each export, however often it is repeated.
     """
     columns = [c for c in events.columns if c != export]
-    per_export = events.groupBy(*columns, export).agg(F.count("*").alias("__sl_copies"))
+    per_export = events.repartition(*columns).groupBy(*columns, export).agg(F.count("*").alias("__sl_copies"))
     events = per_export.groupBy(*columns).agg(F.max("__sl_copies").alias("__sl_copies"))
     return events.withColumn("__sl_nth", F.explode(F.sequence(F.lit(1).cast("long"), "__sl_copies"))).select(*columns)

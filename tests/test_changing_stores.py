@@ -126,3 +126,8 @@ def test_resent_events_are_kept_once(spark):
     want = multiset([one[:-1], one[:-1], two[:-1], row(None, 1, "c")[:-1]])
     for rows in (first, first[::-1], first + [again(one, "d"), again(one, "d")]):
         assert multiset(merge_resent(events(spark, rows)).collect()) == want
+
+
+def test_resent_events_are_shuffled_once(spark):
+    merged = merge_resent(events(spark, [row("2024-01-01 00:00:00", 1, "a")]))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
