@@ -67,6 +67,14 @@ def test_rare_pairs_are_counted_as_frequent_ones(spark, monkeypatch):
     assert sorted(map(tuple, count_links(aligned).collect())) == whole
 
 
+def test_the_slow_tokenizer_is_loaded_for_long_white_space_only():
+    vocabulary = ByteVocabulary(open(BYTES, "rb").read())
+    vocabulary.encode(["Hello world", " " * 999])
+    assert "slow" not in vars(vocabulary)
+    vocabulary.encode([" " * 1000])
+    assert "slow" in vars(vocabulary)
+
+
 def test_no_documents(spark):
     assert count_links(align_tokens(spark.createDataFrame([], SCHEMA), BYTES, PIECES)).collect() == []
 
