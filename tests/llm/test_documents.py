@@ -194,6 +194,18 @@ def test_model_follows_interpolated_counts(docs, texts, monkeypatch):
         assert row.score == pytest.approx(exact, rel=0.03, abs=0.2)
 
 
+def test_model_reads_texts_as_often_at_any_size(docs, monkeypatch):
+    """Intermediate tables do not grow in number with the model, and scores are the same to the last count."""
+    stored, store = [], language_model.Scratch.store
+    monkeypatch.setattr(language_model.Scratch, "store", lambda self, df, *args: stored.append(df) or store(self, df, *args))
+    whole = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()}
+    once = len(stored)
+    monkeypatch.setattr(language_model, "PART_BLOCKS", 5)
+    monkeypatch.setattr(language_model, "BUCKET", 1000)
+    assert {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 == 0).collect()} == pytest.approx(whole, rel=1e-12)
+    assert len(stored) == 2 * once
+
+
 def test_mix_meets_targets(spark, docs, texts, empty):
     weights = spark.createDataFrame([("s0", 3), ("s1", 1), ("s2", 2), (None, 0)], "source string, weight int")
     rows = mix_sources(docs, weights, share=1.2, most=2.0).collect()
