@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from sessionlake.functions.ids import session_id
 from sessionlake.functions.time import KST
 from sessionlake.operators.calendar import with_local_day
-from sessionlake.operators.sessions import DEFAULT_GAP, label_by_day, of_users, relabel, second_labels, state_of_labels
+from sessionlake.operators.sessions import DEFAULT_GAP, label_by_day, of_users, relabel, session_spans, state_of_spans
 from sessionlake.schema import DAY_KEY, EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from sessionlake.sources import fs, journal
 from sessionlake.sources.catalog import sync_partitions
@@ -49,7 +49,6 @@ from sessionlake.sources.store import (
     publish_own,
     read_store,
     require_store_schema,
-    rows_by_day,
     slices_of,
     stage_days,
     state_path,
@@ -69,25 +68,6 @@ class LoadResult:
     changes: list[tuple[str, int, int]] = field(default_factory=list)
 
 
-def stage_tail(
-    spark: SparkSession,
-    store: str,
-    tail_raw: DataFrame,
-    first_day: str,
-    gap_seconds: int = DEFAULT_GAP,
-    zone: str = KST,
-) -> Stage:
-    """Sessionize the raw rows of days ``first_day`` onward, continuing from the
-    stored history before it, and stage the result in the store.
-
-    Staging cuts the lineage to the store that is about to be overwritten and
-    makes the publish a plain copy of finished files.
-    """
-    carry = carry_before(spark, store, first_day)
-    rows = rows_by_day(tail_raw, gap_seconds, zone, carry, ordinal=True)
-    return stage_days(rows, store, replaced=[d for d in day_dirs(spark, store) if d >= first_day], rebalance=False)
-
-
 def write_quarantine(rows: DataFrame, path: str, key: str) -> None:
     """Write what a load rejected to ``path``, in place of what the same load rejected before."""
     # Characters that a folder named after a value writes as %XX.
@@ -150,24 +130,24 @@ def prepare_export_load(
         points = later.where(~mine).select("user_id", "event_time")
         points = points.unionAll(of_users(new.where(F.col(DAY_KEY) >= F.lit(first)), users).select("user_id", "event_time"))
         carry = of_users(carry_before(spark, store, first), users)
-        labels = keep(second_labels(points, gap_seconds, carry=carry), "labels")
+        spans = keep(session_spans(points, gap_seconds, zone, carry=carry), "spans")
 
         renumbered: dict[str, int] = {}
         if first <= max(stored_before, default=""):
-            others = relabel(later, labels, "new_id").where(F.col("new_id") != F.col("session_id"))
+            others = relabel(later, spans, "new_id", zone).where(F.col("new_id") != F.col("session_id"))
             others = others.groupBy(DAY_KEY).agg(F.count(F.when(~mine, 1)))
             renumbered = dict(map(tuple, others.collect()))
         days = moved | renumbered.keys()
         new = new.withColumn("session_id", F.lit(None).cast("string")).select(*STORED_COLUMNS)
         rows = stored.where(_any_of(days) & ~mine).select(*STORED_COLUMNS).unionByName(new.where(_any_of(days)))
-        rows = label_by_day(rows, labels, zone, slices_of(rows.select(DAY_KEY)), ordinal=ORDINAL)
+        rows = label_by_day(rows, spans, zone, slices_of(rows.select(DAY_KEY)), ordinal=ORDINAL)
         own_id = F.coalesce(F.when(F.col(ORDINAL).isNotNull(), session_id(F.col("user_id"), F.col(ORDINAL))), "session_id")
         rows = rows.withColumn("session_id", own_id).select(*STORED_COLUMNS)
 
         # A day stored without session state stays so: what its other users reached is not known.
         with_state = set(day_dirs(spark, state_path(store)))
         continued = days & with_state
-        state = state_of_labels(labels, STORED_SCHEMA["user_id"].dataType, zone).where(_any_of(continued | days - set(stored_before)))
+        state = state_of_spans(spans, STORED_SCHEMA["user_id"].dataType, zone).where(_any_of(continued | days - set(stored_before)))
         if continued:
             kept = spark.read.schema(STATE_SCHEMA).parquet(state_path(store)).where(_any_of(continued))
             state = state.unionByName(of_users(kept, users, others=True))
