@@ -50,7 +50,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 PUBLISH_DIR = "_publish"
-# Staged rows may keep their session ordinal, from which the session state of their days follows.
+# Stages written by earlier versions keep the session ordinal, from which the session state of their days follows.
 ORDINAL = "session_ordinal"
 STAGED_SCHEMA = T.StructType(
     [f for f in STORED_SCHEMA.fields if f.name != DAY_KEY]

@@ -186,3 +186,18 @@ def test_session_length_buckets(spark):
     summary = sessions.session_summary(with_local_day(sessions.sessionize(events(spark, rows))))
     got = [tuple(r) for r in session_length_distribution(summary).collect()]
     assert got == [(0, 1, 1), (1, 1, 2), (300, 1, 3), (3600, 1, 21)]
+
+
+def test_spans_label_rows_by_day_and_stay_few(spark):
+    """Local midnight lies within a UTC hour, and one session with many seconds crosses it."""
+    zone = "+05:30"
+    start = dt.datetime(2024, 1, 1, 18, 20)
+    times = [start + dt.timedelta(seconds=20 * k) for k in range(60)] + [start + dt.timedelta(hours=2)]
+    rows = events(spark, [(t, "view", 1, 2, None, None, 1.0, u, "s", "e") for u in (1, None) for t in times])
+    spans = sessions.session_spans(rows, zone=zone)
+    assert spans.count() == 6  # for each user: before and after midnight, and the later session
+    for slices in (1, 3):
+        got = sessions.label_by_day(rows, spans, zone, slices).collect()
+        assert len(got) == len(times) * 2
+        assert all(r.session_ordinal == (2 if r.event_time == times[-1] else 1) for r in got)
+        assert all(r.partition_date == ("20240101" if r.event_time < dt.datetime(2024, 1, 1, 18, 30) else "20240102") for r in got)
